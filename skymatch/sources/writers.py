@@ -17,6 +17,15 @@ from skymatch import workspace
 from skymatch.functions import sphere
 
 
+# Timestamps in JSON keep microseconds, so a written file reads back to the same instants.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def read_json(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read JSON Lines written by ``write_json_catalog`` with an explicit schema."""
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+
+
 def document_loc(ra="ra", dec="dec") -> Column:
     """GeoJSON point of the document shape: ``{type: 'Point', coordinates: [ra - 180, dec]}``."""
     ra = F.col(ra) if isinstance(ra, str) else ra
@@ -39,7 +48,7 @@ def write_json_catalog(
     mode: str = "errorifexists",
 ) -> None:
     """Write JSON Lines, one document per line; null fields are omitted from each line."""
-    w = df.write.mode(mode).option("ignoreNullFields", True)
+    w = df.write.mode(mode).option("ignoreNullFields", True).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     if partition_by:
         w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     if max_records_per_file:
