@@ -54,7 +54,25 @@ def _register(spark: SparkSession, name: str | None, path: str, params: dict) ->
         return
     props = ", ".join(f"'skymatch.{k}' = '{v}'" for k, v in sorted(params.items()))
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}' TBLPROPERTIES ({props})")
-    spark.sql(f"MSCK REPAIR TABLE {name}") if params.get("partition_by") else None
+    if params.get("partition_by"):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
+ROWS_PER_BAND = 2_000_000
+MAX_BAND_HEIGHT = 30.0
+
+
+def choose_band_height(df: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> float:
+    """Band height giving folders of about ``rows_per_band`` rows over the whole sky.
+
+    A bounded count (at most 180 bands' worth of rows is read) separates survey-sized
+    catalogs, which get 1-degree bands, from small ones, which get a few wide bands instead
+    of many tiny files. Only the layout depends on it; the height is recorded with the table.
+    """
+    cap = int(180 / grid.DEFAULT_BAND_HEIGHT) * rows_per_band
+    rows = df.limit(cap).count()
+    bands = max(1, rows // rows_per_band)
+    return float(min(MAX_BAND_HEIGHT, max(grid.DEFAULT_BAND_HEIGHT, 180.0 / bands)))
 
 
 def cluster_by_sky(
@@ -62,23 +80,23 @@ def cluster_by_sky(
     path: str | None = None,
     name: str | None = None,
     zone_height: float = grid.DEFAULT_ZONE_HEIGHT,
-    band_height: float = grid.DEFAULT_BAND_HEIGHT,
+    band_height: float | None = None,
     partition_by: str = grid.BAND_COL,
-    partitions: int | None = None,
 ) -> str:
     """Write ``df`` clustered by sky position; returns the data folder.
 
     ``repartitionByRange`` samples the keys, so a dense region is split across tasks
-    instead of landing in one; each task then sorts its slice by zone and cell.
+    instead of landing in one; each task then sorts its slice by zone and cell. Without
+    ``band_height`` it is chosen from the size of ``df``.
     """
     spark = df.sparkSession
     path = path or workspace.new_run_folder(spark, f"sky_{name or 'table'}".replace(".", "_"))
+    band_height = band_height or choose_band_height(df)
     keyed = with_sky_keys(df, zone_height, band_height)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [partition_by, grid.ZONE_COL, grid.CELL_COL]
     if partition_by not in (grid.BAND_COL,):
         order = [partition_by, grid.BAND_COL, grid.ZONE_COL, grid.CELL_COL]
-    laid = keyed.repartitionByRange(n, *[F.col(c) for c in order]).sortWithinPartitions(
+    laid = keyed.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(
         *order[1:], "dec"
     )
     laid.write.mode("errorifexists").partitionBy(partition_by).parquet(path)

@@ -87,7 +87,8 @@ def replace_catalog(
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}") if _is_external(spark, name) else None
+    if _is_external(spark, name):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     if spark.catalog.tableExists(name):
         raise ValueError(f"{name} is a managed table; replace it through its owner")
     spark.catalog.createTable(name, path=location, source=format)
