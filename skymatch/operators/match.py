@@ -243,13 +243,16 @@ def cone_search(
     distance_col: str = "distance",
     ra_col: str = "ra",
     dec_col: str = "dec",
+    layout: dict | None = None,
 ) -> DataFrame:
     """Sources within ``radius`` arcsec of one literal position, nearest first.
 
     The Dec band and RA window are literal range predicates, so Parquet row-group
-    statistics and partition folders of a sky-clustered table prune the scan before the
-    exact distance filter. ``frame="lon"`` takes ``ra`` as the stored longitude (true RA
-    minus 180), the service's behaviour for callers who send true RA.
+    statistics prune the scan before the exact distance filter. With the ``layout`` of a
+    sky-clustered table (``sources.store.read_layout``), predicates on its stored
+    ``sky_band`` and ``sky_zone`` keys also prune partition folders and sorted row groups.
+    ``frame="lon"`` takes ``ra`` as the stored longitude (true RA minus 180), the
+    service's behaviour for callers who send true RA.
     """
     import math
 
@@ -271,6 +274,8 @@ def cone_search(
     )
     reach = radius * scale / 3600.0 + grid.REACH_PAD_DEG
     pred = F.col(dec_col).between(dec - reach, dec + reach)
+    if layout:
+        pred &= _stored_key_window(layout, dec, reach)
     if abs(dec) + reach < 90.0:
         half = math.degrees(math.asin(min(1.0, math.sin(math.radians(reach)) / math.cos(math.radians(dec)))))
         lo, hi = ra - half, ra + half
@@ -295,6 +300,22 @@ def cone_search(
     return out.limit(k) if k is not None else out
 
 
+def _stored_key_window(layout: dict, dec: float, reach: float) -> Column:
+    """Predicates on a sky-clustered table's stored keys covering ``dec +- reach``."""
+    import math
+
+    def index(value: float, height: float, count: int) -> int:
+        return min(max(int(math.floor((value + 90.0) / height)), 0), count - 1)
+
+    band_h = float(layout["band_height"])
+    zone_h = float(layout["zone_height"])
+    n_band = int(math.ceil(180.0 / band_h))
+    n_zone = grid.zone_count(zone_h)
+    return F.col(grid.BAND_COL).between(
+        index(dec - reach, band_h, n_band), index(dec + reach, band_h, n_band)
+    ) & F.col(grid.ZONE_COL).between(index(dec - reach, zone_h, n_zone), index(dec + reach, zone_h, n_zone))
+
+
 def cone_search_where(
     catalog: DataFrame,
     ra: float,

@@ -91,3 +91,14 @@ def assert_same(spark_df, expected: pd.DataFrame, key=None, columns=None):
     assert len(a) == len(b), f"row count {len(a)} != expected {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not bad, f"{len(bad)} of {len(a)} rows differ, first: {bad[:2]}"
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan as printed by ``explain``."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()
