@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skymatch.functions import grid, sphere
 
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_CONF = "spark.skymatch.broadcastProbeRows"
 
 _SCALE = "_probe_scale"
@@ -61,6 +61,20 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def cells_per_probe_bound(reach_deg: float, h: float) -> int:
+    """Most grid cells one probe's cap of radius ``reach_deg`` can be listed in.
+
+    A cap spans at most ``floor(2r/h) + 2`` zones. Away from the poles it covers about
+    ``2r/h + 2`` cells of a zone; a cap near a pole lies in zones of at most
+    ``2 pi (2r/h + 1)`` cells. The larger of the two bounds every zone.
+    """
+    import math
+
+    zones = math.floor(2.0 * reach_deg / h) + 2
+    per_zone = max(math.ceil(2.0 * reach_deg / h) + 2, math.ceil(2.0 * math.pi * (2.0 * reach_deg / h + 1.0)) + 2)
+    return zones * per_zone
+
+
 def candidate_pairs(
     probes: DataFrame,
     catalog: DataFrame,
@@ -80,7 +94,8 @@ def candidate_pairs(
     through untouched. ``distance`` is the separation divided by the radius model's scale
     at the probe's Dec, and a pair matches when ``distance <= radius``.
 
-    ``broadcast``: None decides by a bounded count of the exploded probe side against
+    ``broadcast``: None broadcasts the exploded probe side when a bounded count of probes
+    times the most cells a probe can be listed in stays within
     ``spark.skymatch.broadcastProbeRows``; True or False force the strategy.
     """
     radius = _check_radius(radius)
@@ -95,13 +110,16 @@ def candidate_pairs(
         .select(*probe_cols, F.col(ra).alias("probe_ra"), F.col(dec).alias("probe_dec"))
         .withColumn(_SCALE, sphere.radius_scale("probe_dec", radius_model))
     )
+    if broadcast is None:
+        max_reach = radius * sphere.LEGACY_SCALE_EQUATOR / (1.0 - sphere.LEGACY_ECC2) ** 1.5 / 3600.0
+        per_probe = cells_per_probe_bound(max_reach + grid.REACH_PAD_DEG, h)
+        broadcast = fits_broadcast(p, broadcast_row_limit(probes.sparkSession) // per_probe)
+
     reach = F.lit(radius) * F.col(_SCALE) / sphere.ARCSEC_PER_DEG
     p = grid.with_covering_cells(p, h, reach, "probe_ra", "probe_dec")
 
     c = grid.with_cell(catalog.where(sphere.valid_position(ra, dec)), h, ra, dec)
 
-    if broadcast is None:
-        broadcast = fits_broadcast(p, broadcast_row_limit(probes.sparkSession))
     if broadcast:
         p = F.broadcast(p)
 

@@ -168,3 +168,22 @@ def test_negative_radius_rejected(spark):
     p, s = _frames(spark, [(0, 1.0, 1.0)], [("a", 1.0, 1.0)])
     with pytest.raises(ValueError):
         match.crossmatch(p, s, -1.0, "probe_id")
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    centres=st.lists(positions, min_size=1, max_size=30),
+    radius=st.sampled_from([1.0, 8.0, 60.0, 900.0]),
+    zone_height=st.sampled_from([None, 0.001, 0.0625]),
+)
+def test_cells_per_probe_stay_within_the_bound(spark, centres, radius, zone_height):
+    from pyspark.sql import functions as F
+
+    from skymatch.functions import grid
+
+    h = zone_height or grid.zone_height_for(radius * 1.01)
+    df = spark.createDataFrame([(i, ra, dec) for i, (ra, dec) in enumerate(centres)], "id long, ra double, dec double")
+    reach = radius * 1.0035 / 3600.0
+    cells = grid.with_covering_cells(df, h, F.lit(reach), "ra", "dec")
+    worst = cells.groupBy("id").count().agg(F.max("count")).collect()[0][0]
+    assert worst <= match.cells_per_probe_bound(reach + grid.REACH_PAD_DEG, h)
