@@ -112,8 +112,7 @@ def read_positions(
 ) -> DataFrame:
     """Read comma-separated position files into ``(file, line_no, ra, dec)`` probes.
 
-    Line numbers are 1-based within each file and come from a per-file window over the
-    scan's natural order; files are independent, so the numbering parallelises by file.
+    Line numbers are 1-based within each file (see ``number_text_lines``).
     ``on_error="raise"`` fails when any line is rejected; ``"drop"`` skips those lines.
     """
     lines = number_text_lines(spark.read.text(path))
@@ -130,8 +129,10 @@ def read_positions(
 def number_text_lines(text: DataFrame) -> DataFrame:
     """Add ``file`` and a 1-based ``line_no`` to the rows of ``spark.read.text``.
 
-    Rows keep the order of the scan: within a file, by split offset and then by the
-    increasing id Spark assigns while reading, so numbering needs no global sort.
+    Within one input split Spark reads lines in order and gives them consecutive ids, so a
+    line's number is the count of lines in earlier splits of its file plus its offset in its
+    own split. Only one row per split is aggregated and windowed; lines are never sorted or
+    gathered per file.
     """
     from pyspark.sql import Window
 
@@ -141,8 +142,16 @@ def number_text_lines(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    w = Window.partitionBy("file").orderBy("_block", "_seq")
-    return tagged.withColumn("line_no", F.row_number().over(w)).drop("_block", "_seq")
+    blocks = tagged.groupBy("file", "_block").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return tagged.join(offsets, ["file", "_block"]).select(
+        "value",
+        "file",
+        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"),
+    )
 
 
 def write_positions_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

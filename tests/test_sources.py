@@ -195,3 +195,39 @@ def test_sky_layout_prunes_by_band(spark, scratch_dir):
     plan = plan_text(cone)
     assert "PartitionFilters: [isnotnull(sky_band" in plan
     assert "sky_zone" in plan.split("PushedFilters:")[1].split("]")[0]
+
+
+def test_line_numbers_span_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "many.csv")
+    with open(path, "w") as f:
+        f.write("ra,dec\n")
+        for i in range(20000):
+            f.write(f"{i % 360}.5,{(i % 170) - 85}.25\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = positions.read_positions(spark, path).collect()
+        splits = spark.read.text(path).select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert splits > 1
+    by_line = {r.line_no: (r.ra, r.dec) for r in rows}
+    assert sorted(by_line) == list(range(2, 20002))
+    for i in (0, 1, 4567, 19999):
+        assert by_line[i + 2] == (float(f"{i % 360}.5"), float(f"{(i % 170) - 85}.25"))
+
+
+def test_lookup_probes_and_summary(spark, scratch_dir):
+    from skymatch.operators import lookup, match
+
+    cat = spark.createDataFrame(
+        [("a", 10.5, -20.25), ("b", 10.5, -20.25), ("c", 10.5000001, -20.25)], "source_id string, ra double, dec double"
+    )
+    assert sorted(r.source_id for r in lookup.lookup_position(cat, 10.5, -20.25).collect()) == ["a", "b"]
+    path = os.path.join(scratch_dir, "sky")
+    store.cluster_by_sky(cat, path)
+    stored = store.read_sky_table(spark, path)
+    got = lookup.lookup_position(stored, 10.5, -20.25, store.read_layout(spark, path))
+    assert sorted(r.source_id for r in got.collect()) == ["a", "b"]
+    pairs = match.crossmatch(lookup.probes_from_catalog(cat), cat.withColumnRenamed("source_id", "s"), 1.0, "probe_id", source_key="s")
+    assert lookup.match_summary(pairs).collect()[0].num_objs == 9
+    assert lookup.match_summary(pairs.limit(0)).collect()[0].num_objs == 0
