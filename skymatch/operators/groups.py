@@ -52,6 +52,12 @@ def _normalise(edges: DataFrame) -> DataFrame:
     ).where(F.col("u") != F.col("v")).distinct()
 
 
+def _differs(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two edge sets differ, found with one outer join and stopping at the first."""
+    diff = a.withColumn("_a", F.lit(1)).join(b.withColumn("_b", F.lit(1)), ["u", "v"], "full_outer")
+    return diff.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
@@ -63,9 +69,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
     current = _cut(_normalise(edges))
     for _ in range(MAX_ROUNDS):
         nxt = _cut(_normalise(_small_star(_large_star(current))))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differs(nxt, current)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from skymatch import workspace
 from skymatch.sources import store, tables
+from skymatch.sources.zones import curate_positions, read_zone_range
 from skymatch.sources.writers import document_loc, write_json_catalog
 
 ZONE_COL = "zone"
@@ -22,16 +23,6 @@ LOC_TYPE = T.StructType(
 )
 
 
-def read_zone_range(spark: SparkSession, root: str, after: int, through: int) -> DataFrame:
-    """Rows of zones ``after < zone <= through``; ``through`` is a bound, not a count."""
-    return spark.read.parquet(root).where((F.col(ZONE_COL) > after) & (F.col(ZONE_COL) <= through))
-
-
-def curate_positions(df: DataFrame, id_col: str = "source_id", keep=()) -> DataFrame:
-    """A string id and the unrounded position, plus ``keep`` columns."""
-    return df.select(F.col(id_col).cast("string").alias("source_id"), "ra", "dec", *keep)
-
-
 def zone_range_extract(spark: SparkSession, data_dir: str, after: int = 4, through: int = 8) -> DataFrame:
     """Zones 5 to 8 reduced to ids and positions, repeated rows included."""
     rows = read_zone_range(spark, tables.table_path(data_dir, "zone_sources"), after, through)
