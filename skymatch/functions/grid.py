@@ -67,9 +67,8 @@ def band_of(dec, band_height: float = DEFAULT_BAND_HEIGHT) -> Column:
 
 def with_cell(df: DataFrame, h: float, ra: str = "ra", dec: str = "dec") -> DataFrame:
     """Tag each row with the one grid cell holding its position."""
-    return df.withColumn(ZONE_COL, zone_of(dec, h)).withColumn(
-        CELL_COL, cell_of(ra, F.col(ZONE_COL), h)
-    )
+    zone = zone_of(dec, h)
+    return df.select("*", zone.alias(ZONE_COL), cell_of(ra, zone, h).alias(CELL_COL))
 
 
 def ra_half_width(dec, reach_deg: Column) -> Column:
@@ -96,14 +95,14 @@ def with_covering_cells(
     reach = reach_deg + F.lit(REACH_PAD_DEG)
     half = "_cover_half_width"
     idx = "_cover_ra_index"
-    zoned = df.withColumn(half, ra_half_width(dec, reach)).withColumn(
-        ZONE_COL,
-        F.explode(F.sequence(zone_of(_c(dec) - reach, h), zone_of(_c(dec) + reach, h))),
+    zoned = df.select(
+        "*",
+        ra_half_width(dec, reach).alias(half),
+        F.explode(F.sequence(zone_of(_c(dec) - reach, h), zone_of(_c(dec) + reach, h))).alias(ZONE_COL),
     )
     n = cells_in_zone(F.col(ZONE_COL), h)
     lo = F.floor((_c(ra) - F.col(half)) / 360.0 * n)
     hi = F.floor((_c(ra) + F.col(half)) / 360.0 * n)
-    covered = zoned.withColumn(idx, F.explode(F.sequence(lo, F.least(hi, lo + n - 1))))
-    return covered.withColumn(CELL_COL, F.pmod(F.col(idx), n.cast("long")).cast("int")).drop(
-        half, idx
-    )
+    covered = zoned.select("*", F.explode(F.sequence(lo, F.least(hi, lo + n - 1))).alias(idx))
+    keep = [c for c in df.columns] + [ZONE_COL]
+    return covered.select(*keep, F.pmod(F.col(idx), n.cast("long")).cast("int").alias(CELL_COL))

@@ -57,8 +57,13 @@ def broadcast_row_limit(spark) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Bounded size check: reads at most ``max_rows + 1`` rows of each partition."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Bounded size check: whether ``df`` has at most ``max_rows`` rows.
+
+    ``take`` scans partitions incrementally in one stage without a shuffle and stops once
+    ``max_rows + 1`` rows are seen; each row is a one-byte literal, so at most that many
+    bytes reach the driver.
+    """
+    return len(df.select(F.lit(1).cast("byte")).take(max_rows + 1)) <= max_rows
 
 
 def cells_per_probe_bound(reach_deg: float, h: float) -> int:
@@ -105,10 +110,11 @@ def candidate_pairs(
     if clash:
         raise ValueError(f"probe and catalog columns collide: {sorted(clash)}")
 
-    p = (
-        probes.where(sphere.valid_position(ra, dec))
-        .select(*probe_cols, F.col(ra).alias("probe_ra"), F.col(dec).alias("probe_dec"))
-        .withColumn(_SCALE, sphere.radius_scale("probe_dec", radius_model))
+    p = probes.where(sphere.valid_position(ra, dec)).select(
+        *probe_cols,
+        F.col(ra).alias("probe_ra"),
+        F.col(dec).alias("probe_dec"),
+        sphere.radius_scale(dec, radius_model).alias(_SCALE),
     )
     if broadcast is None:
         max_reach = radius * sphere.LEGACY_SCALE_EQUATOR / (1.0 - sphere.LEGACY_ECC2) ** 1.5 / 3600.0
@@ -125,11 +131,9 @@ def candidate_pairs(
 
     joined = p.join(c, [grid.ZONE_COL, grid.CELL_COL], "inner")
     distance = sphere.separation_arcsec("probe_ra", "probe_dec", ra, dec) / F.col(_SCALE)
-    return (
-        joined.withColumn(distance_col, distance)
-        .where(F.col(distance_col) <= F.lit(radius))
-        .drop(grid.ZONE_COL, grid.CELL_COL, _SCALE)
-    )
+    out_cols = [x for x in p.columns if x not in (grid.ZONE_COL, grid.CELL_COL, _SCALE)]
+    out_cols += [x for x in catalog.columns]
+    return joined.select(*out_cols, distance.alias(distance_col)).where(F.col(distance_col) <= F.lit(radius))
 
 
 def crossmatch(

@@ -65,9 +65,8 @@ def classify_position_lines(
         .when((dec < -90.0) | (dec > 90.0), F.lit("dec_range"))
         .otherwise(F.lit(STATUS_OK))
     )
-    return lines.withColumn("text", text).withColumn("ra", ra).withColumn("dec", dec).withColumn(
-        "status", status
-    )
+    rest = [c for c in lines.columns if c not in ("text", "ra", "dec", "status")]
+    return lines.select(*rest, text.alias("text"), ra.alias("ra"), dec.alias("dec"), status.alias("status"))
 
 
 def parse_positions(
