@@ -88,6 +88,7 @@ def candidate_pairs(
     radius_model: str = "wgs84",
     zone_height: float | None = None,
     broadcast: bool | None = None,
+    probe_bound: DataFrame | None = None,
     distance_col: str = "distance",
     ra: str = "ra",
     dec: str = "dec",
@@ -102,6 +103,9 @@ def candidate_pairs(
     ``broadcast``: None broadcasts the exploded probe side when a bounded count of probes
     times the most cells a probe can be listed in stays within
     ``spark.skymatch.broadcastProbeRows``; True or False force the strategy.
+    ``probe_bound`` is a frame with at least as many rows as ``probes`` that needs no shuffle
+    (for example the lines a probe table was aggregated from); counting it instead of an
+    aggregated probe side keeps the size check a short map-only scan.
     """
     radius = _check_radius(radius)
     h = zone_height or grid.zone_height_for(radius * 1.01)
@@ -119,7 +123,8 @@ def candidate_pairs(
     if broadcast is None:
         max_reach = radius * sphere.LEGACY_SCALE_EQUATOR / (1.0 - sphere.LEGACY_ECC2) ** 1.5 / 3600.0
         per_probe = cells_per_probe_bound(max_reach + grid.REACH_PAD_DEG, h)
-        broadcast = fits_broadcast(p, broadcast_row_limit(probes.sparkSession) // per_probe)
+        bound = p if probe_bound is None else probe_bound
+        broadcast = fits_broadcast(bound, broadcast_row_limit(probes.sparkSession) // per_probe)
 
     reach = F.lit(radius) * F.col(_SCALE) / sphere.ARCSEC_PER_DEG
     p = grid.with_covering_cells(p, h, reach, "probe_ra", "probe_dec")

@@ -63,7 +63,13 @@ def object_cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def objects_to_catalog_crossmatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """All zoned sources within 2 arcsec of each current object (catalog-to-catalog)."""
-    pairs = match.crossmatch(inputs.object_probes(spark, data_dir), inputs.zone_catalog(spark, data_dir), 2.0, "oid")
+    pairs = match.crossmatch(
+        inputs.object_probes(spark, data_dir),
+        inputs.zone_catalog(spark, data_dir),
+        2.0,
+        "oid",
+        probe_bound=inputs.object_versions(spark, data_dir),
+    )
     return pairs.select("oid", "source_id", "probe_ra", "probe_dec", "ra", "dec", "distance")
 
 
@@ -81,7 +87,12 @@ def _zone_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_to_zone_pairs(spark: SparkSession, data_dir: str, radius: float) -> DataFrame:
     return match.crossmatch(
-        _tile_probes(spark, data_dir), _zone_targets(spark, data_dir), radius, "tile_id", source_key="zone_id"
+        _tile_probes(spark, data_dir),
+        _zone_targets(spark, data_dir),
+        radius,
+        "tile_id",
+        source_key="zone_id",
+        probe_bound=tile_jobs.read_tile_table(spark, data_dir),
     )
 
 
@@ -123,7 +134,14 @@ def mutual_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def objects_nearest_counterpart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current object's nearest tile source within 2 arcsec, with the match count."""
     tile = tile_jobs.tile_catalog(spark, data_dir).select("source_id", "ra", "dec")
-    pairs = match.crossmatch(inputs.object_probes(spark, data_dir), tile, 2.0, "oid", catalog_unique=True)
+    pairs = match.crossmatch(
+        inputs.object_probes(spark, data_dir),
+        tile,
+        2.0,
+        "oid",
+        catalog_unique=True,
+        probe_bound=inputs.object_versions(spark, data_dir),
+    )
     return pairs.groupBy("oid").agg(
         F.min(F.struct("distance", "source_id")).alias("b"), F.count(F.lit(1)).alias("n_within")
     ).select("oid", F.col("b.source_id").alias("source_id"), F.col("b.distance").alias("distance"), "n_within")
@@ -169,6 +187,7 @@ def one_to_one_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "oid",
         radius_model="exact",
         distance_col="separation",
+        probe_bound=inputs.object_versions(spark, data_dir),
     ).select("oid", "source_id", "separation")
     return groups.greedy_matching(pairs, "oid", "source_id", ["separation", "oid", "source_id"]).select(
         "oid", "source_id", "separation"

@@ -46,6 +46,11 @@ def current_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def object_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object version with a position: at least as many rows as ``object_probes``."""
+    return tables.read_table(spark, data_dir, "sky_objects").where(F.col("loc").isNotNull()).select("oid")
+
+
 def object_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current objects with a position, as probes ``oid, ra, dec``."""
     return current_objects(spark, data_dir).where(F.col("loc").isNotNull()).select(
