@@ -1,13 +1,15 @@
 """Graph operators over match pairs: connected components and greedy one-to-one matching.
 
 Both are iterative DataFrame jobs whose per-round work is joins and partially aggregated
-group-bys over the edge set, never a collect of a group. Every round's result is
-checkpointed to the session's checkpoint folder, so the plan stays short and a lost
+group-bys over the edge set, never a collect of a group. Every round's result is written
+under the session's checkpoint folder and read back, so the plan stays short and a lost
 executor recomputes at most one round.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,15 @@ MAX_ROUNDS = 200
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    workspace.checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write one round to the checkpoint folder and read it back.
+
+    The written table cuts the lineage like ``checkpoint()`` does, but each round is
+    computed once (an eager checkpoint computes it once to count and again to save).
+    """
+    spark = df.sparkSession
+    path = f"{workspace.checkpoint_root(spark).rstrip('/')}/skymatch-rounds/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

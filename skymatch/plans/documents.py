@@ -80,7 +80,7 @@ def document_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_tile_catalog(spark: SparkSession, data_dir: str) -> str:
     path = workspace.new_run_folder(spark, "tile_catalog")
-    store.cluster_by_sky(tile_jobs.tile_catalog(spark, data_dir), path)
+    store.cluster_by_sky(tile_jobs.tile_catalog(spark, data_dir), path, size_bound=tile_jobs.read_tile_table(spark, data_dir))
     return path
 
 
@@ -140,7 +140,10 @@ def documents_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     merged = ingest.upsert_by_key(base, latest)
     out_dir = out_dir or workspace.new_run_folder(spark, "tile_catalog_merged")
-    store.cluster_by_sky(merged, out_dir)
+    bound = tile_jobs.read_tile_table(spark, data_dir).select("tokens").unionByName(
+        catalog_doc_lines(spark, data_dir).select(F.lit(None).cast("array<string>").alias("tokens"))
+    )
+    store.cluster_by_sky(merged, out_dir, size_bound=bound)
     return spark.read.parquet(out_dir).select(*documents.CATALOG_COLUMNS, "origin")
 
 

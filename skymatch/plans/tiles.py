@@ -48,7 +48,7 @@ def curate_tile_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
     Returns the stored table read back, restricted to the catalog columns.
     """
     out_dir = out_dir or workspace.new_run_folder(spark, "tile_catalog")
-    store.cluster_by_sky(tile_catalog(spark, data_dir), out_dir)
+    store.cluster_by_sky(tile_catalog(spark, data_dir), out_dir, size_bound=read_tile_table(spark, data_dir))
     return spark.read.parquet(out_dir).select(*tiles.CATALOG_COLUMNS)
 
 

@@ -82,16 +82,18 @@ def cluster_by_sky(
     zone_height: float = grid.DEFAULT_ZONE_HEIGHT,
     band_height: float | None = None,
     partition_by: str = grid.BAND_COL,
+    size_bound: DataFrame | None = None,
 ) -> str:
     """Write ``df`` clustered by sky position; returns the data folder.
 
     ``repartitionByRange`` samples the keys, so a dense region is split across tasks
     instead of landing in one; each task then sorts its slice by zone and cell. Without
-    ``band_height`` it is chosen from the size of ``df``.
+    ``band_height`` it is chosen from the size of ``size_bound`` (a shuffle-free frame with
+    at least as many rows, such as the lines ``df`` was aggregated from), else of ``df``.
     """
     spark = df.sparkSession
     path = path or workspace.new_run_folder(spark, f"sky_{name or 'table'}".replace(".", "_"))
-    band_height = band_height or choose_band_height(df)
+    band_height = band_height or choose_band_height(df if size_bound is None else size_bound)
     keyed = with_sky_keys(df, zone_height, band_height)
     order = [partition_by, grid.ZONE_COL, grid.CELL_COL]
     if partition_by not in (grid.BAND_COL,):
