@@ -89,6 +89,7 @@ def candidate_pairs(
     zone_height: float | None = None,
     broadcast: bool | None = None,
     probe_bound: DataFrame | None = None,
+    stored_zone_height: float | None = None,
     distance_col: str = "distance",
     ra: str = "ra",
     dec: str = "dec",
@@ -106,11 +107,16 @@ def candidate_pairs(
     ``probe_bound`` is a frame with at least as many rows as ``probes`` that needs no shuffle
     (for example the lines a probe table was aggregated from); counting it instead of an
     aggregated probe side keeps the size check a short map-only scan.
+
+    ``stored_zone_height`` says the catalog already carries ``sky_zone`` and ``sky_cell``
+    computed at that height (a table written by ``sources.store.bucket_by_sky``): the probes
+    are cut on the same grid and the join uses the stored keys, so a catalog bucketed on
+    them is read bucket by bucket and never shuffled.
     """
     radius = _check_radius(radius)
-    h = zone_height or grid.zone_height_for(radius * 1.01)
+    h = stored_zone_height or zone_height or grid.zone_height_for(radius * 1.01)
     probe_cols = [c for c in probes.columns if c not in (ra, dec)]
-    clash = set(probe_cols) & set(catalog.columns)
+    clash = set(probe_cols) & (set(catalog.columns) - {grid.ZONE_COL, grid.CELL_COL})
     if clash:
         raise ValueError(f"probe and catalog columns collide: {sorted(clash)}")
 
@@ -129,7 +135,9 @@ def candidate_pairs(
     reach = F.lit(radius) * F.col(_SCALE) / sphere.ARCSEC_PER_DEG
     p = grid.with_covering_cells(p, h, reach, "probe_ra", "probe_dec")
 
-    c = grid.with_cell(catalog.where(sphere.valid_position(ra, dec)), h, ra, dec)
+    c = catalog.where(sphere.valid_position(ra, dec))
+    if stored_zone_height is None:
+        c = grid.with_cell(c, h, ra, dec)
 
     if broadcast:
         p = F.broadcast(p)
@@ -137,7 +145,7 @@ def candidate_pairs(
     joined = p.join(c, [grid.ZONE_COL, grid.CELL_COL], "inner")
     distance = sphere.separation_arcsec("probe_ra", "probe_dec", ra, dec) / F.col(_SCALE)
     out_cols = [x for x in p.columns if x not in (grid.ZONE_COL, grid.CELL_COL, _SCALE)]
-    out_cols += [x for x in catalog.columns]
+    out_cols += [x for x in catalog.columns if x not in (grid.ZONE_COL, grid.CELL_COL)]
     return joined.select(*out_cols, distance.alias(distance_col)).where(F.col(distance_col) <= F.lit(radius))
 
 

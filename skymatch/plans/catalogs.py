@@ -96,6 +96,31 @@ def tile_to_zone_pairs(spark: SparkSession, data_dir: str, radius: float) -> Dat
     )
 
 
+def tile_to_stored_zone_crossmatch(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """``tile_to_zone_crossmatch`` against the zoned catalog stored bucketed by sky cell.
+
+    The zoned catalog is written once as a table bucketed on ``(sky_zone, sky_cell)``; the
+    match then shuffles only the tile probes into those buckets and reads the catalog
+    without an exchange, the layout a survey-sized catalog is kept in for repeated matching.
+    """
+    import uuid
+
+    from skymatch.sources import store
+
+    name = f"zone_catalog_buckets_{uuid.uuid4().hex[:12]}"
+    store.bucket_by_sky(_zone_targets(spark, data_dir), name, buckets=buckets)
+    catalog = spark.table(name)
+    return match.crossmatch(
+        _tile_probes(spark, data_dir),
+        catalog,
+        1.0,
+        "tile_id",
+        source_key="zone_id",
+        stored_zone_height=store.stored_zone_height(spark, name),
+        probe_bound=tile_jobs.read_tile_table(spark, data_dir),
+    ).select("tile_id", "zone_id", "distance")
+
+
 def tile_to_zone_crossmatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tile source against the zoned catalog within 1 arcsec."""
     return tile_to_zone_pairs(spark, data_dir, 1.0).select("tile_id", "zone_id", "distance")

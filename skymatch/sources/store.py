@@ -117,6 +117,43 @@ def read_sky_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bucket_by_sky(
+    df: DataFrame,
+    name: str,
+    buckets: int = 256,
+    zone_height: float = grid.DEFAULT_ZONE_HEIGHT,
+    path: str | None = None,
+) -> str:
+    """Store a catalog as a table bucketed and sorted on its grid cell ``(sky_zone, sky_cell)``.
+
+    A cross-match against it (``crossmatch(..., stored_zone_height=zone_height)``) shuffles
+    only the probe side, into the table's buckets: the catalog, usually the far larger side,
+    is read bucket by bucket with no exchange. Each writing task writes its own rows per
+    bucket, so a dense region never funnels through one task. Returns the data folder.
+    """
+    spark = df.sparkSession
+    path = path or workspace.new_run_folder(spark, f"bucketed_{name}".replace(".", "_"))
+    keyed = grid.with_cell(df, zone_height)
+    (
+        keyed.write.mode("errorifexists")
+        .format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, grid.ZONE_COL, grid.CELL_COL)
+        .sortBy(grid.ZONE_COL, grid.CELL_COL)
+        .saveAsTable(name)
+    )
+    params = {"layout": "sky_buckets", "zone_height": zone_height, "buckets": buckets}
+    props = ", ".join(f"'skymatch.{k}' = '{v}'" for k, v in sorted(params.items()))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+    return path
+
+
+def stored_zone_height(spark: SparkSession, name: str) -> float:
+    """The zone height recorded with a table written by ``bucket_by_sky``."""
+    rows = spark.sql(f"SHOW TBLPROPERTIES {name} ('skymatch.zone_height')").collect()
+    return float(rows[0]["value"])
+
+
 def cluster_by_attributes(
     df: DataFrame,
     name: str,

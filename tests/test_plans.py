@@ -65,3 +65,23 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(uploads.upload_crossmatch(spark, sf001))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert any("struct<source_id:bigint,ra:double,dec:double>" in s for s in schemas)
+
+
+def test_bucketed_catalog_is_not_shuffled(spark, sf001):
+    from oracle import assert_same, duck
+    from skymatch.plans import catalogs_sql
+
+    spark.conf.set(match.BROADCAST_ROWS_CONF, "10")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = catalogs.tile_to_stored_zone_crossmatch(spark, sf001)
+        plan = plan_text(df)
+        assert_same(df, duck(sf001, catalogs_sql.TILE_TO_ZONE_CROSSMATCH_SQL), key=["tile_id", "zone_id"])
+    finally:
+        spark.conf.unset(match.BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" in plan
+    assert plan.count("hashpartitioning(sky_zone") == 1
+    assert "Bucketed: true" in plan
