@@ -34,14 +34,15 @@ def _finite(c: Column) -> Column:
 
 
 def classify_position_lines(
-    lines: DataFrame, line_col: str = "line", header: str = "substring"
+    lines: DataFrame, line_col: str = "line", header: str = "substring", line_no_col: str = "line_no"
 ) -> DataFrame:
     """Add ``text`` (the trimmed line), ``ra``, ``dec`` and ``status`` to each line.
 
     ``status`` is ``ok``, ``blank``, ``header`` or a reject reason. With
     ``header="substring"`` any line containing ``ra`` or ``dec`` (case-sensitive) is a
-    header, as the service's parser treats it. With ``header="none"`` no line is skipped
-    as a header; callers that know their first line is a header filter it themselves.
+    header, as the service's parser treats it, so a data line naming "Hydra" is skipped.
+    ``header="first_line"`` skips only line 1 of each file (``line_no_col``), for files
+    with text columns; ``header="none"`` skips no line as a header.
     """
     text = strip_ws(F.col(line_col))
     parts = F.split(text, ",")
@@ -51,10 +52,12 @@ def classify_position_lines(
     dec = dec_txt.try_cast("double")
     if header == "substring":
         is_header = text.contains("ra") | text.contains("dec")
+    elif header == "first_line":
+        is_header = F.col(line_no_col) == 1
     elif header == "none":
         is_header = F.lit(False)
     else:
-        raise ValueError("header must be 'substring' or 'none'")
+        raise ValueError("header must be 'substring', 'first_line' or 'none'")
     status = (
         F.when(text == "", F.lit(STATUS_BLANK))
         .when(is_header, F.lit(STATUS_HEADER))
@@ -80,7 +83,7 @@ def parse_positions(
 
     ``frame="lon"`` reads the first field as the stored longitude (true RA minus 180).
     """
-    c = classify_position_lines(lines, line_col, header).where(F.col("status") == STATUS_OK)
+    c = classify_position_lines(lines, line_col, header, keys[-1]).where(F.col("status") == STATUS_OK)
     ra = F.col("ra")
     if frame == "lon":
         ra = F.pmod(ra + 180.0, F.lit(360.0))
@@ -96,7 +99,7 @@ def position_rejects(
     header: str = "substring",
 ) -> DataFrame:
     """Lines that are neither probes nor skipped: ``(*keys, line, reason)``."""
-    c = classify_position_lines(lines, line_col, header)
+    c = classify_position_lines(lines, line_col, header, keys[-1])
     return c.where(~F.col("status").isin(STATUS_OK, STATUS_BLANK, STATUS_HEADER)).select(
         *keys, F.col("text").alias("line"), F.col("status").alias("reason")
     )

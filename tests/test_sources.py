@@ -39,6 +39,9 @@ def test_position_line_rules(spark):
                    12: "ra_range", 13: "not_finite", 14: "not_number"}
     lon = positions.parse_positions(df, frame="lon").where("line_no = 4").collect()[0]
     assert lon.ra == pytest.approx(190.5)
+    first = {r.line_no for r in positions.parse_positions(df, header="first_line").collect()}
+    assert first == {2, 3, 4, 5, 15}
+    assert {r.line_no: r.reason for r in positions.position_rejects(df, header="first_line").collect()}[6] == "not_number"
 
 
 def test_sexagesimal_cases(spark):
