@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymatch import workspace
+from skymatch.functions.mjd import delay_days, night
 from skymatch.operators import objects
 from skymatch.sources import tables
 from skymatch.sources.writers import read_json, write_json_catalog
 
 DETECTION_COLUMNS = ["candid", "oid", "fid", "hmjd", "mag", "magerr", "clrcoeff", "catflags", "received_at"]
-MJD_UNIX_EPOCH = 40587.0  # MJD of 1970-01-01 00:00 UTC
-SECONDS_PER_DAY = 86400.0
-
-
 def raw_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "detections")
 
@@ -37,25 +34,6 @@ def clean_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_detections(raw_detections(spark, data_dir))
 
 
-def night(hmjd="hmjd") -> Column:
-    """Integer MJD of the observing night."""
-    c = F.col(hmjd) if isinstance(hmjd, str) else hmjd
-    return F.floor(c).cast("int")
-
-
-def observed_at(hmjd="hmjd") -> Column:
-    """The instant of an MJD as a timestamp."""
-    c = F.col(hmjd) if isinstance(hmjd, str) else hmjd
-    return F.timestamp_micros(F.round((c - MJD_UNIX_EPOCH) * SECONDS_PER_DAY * 1e6).cast("long"))
-
-
-def delay_days(received="received_at", hmjd="hmjd") -> Column:
-    """Days between observation (MJD ``hmjd``) and reception."""
-    r = F.unix_micros(F.col(received)).cast("double") / 1e6
-    observed = (F.col(hmjd) - MJD_UNIX_EPOCH) * SECONDS_PER_DAY
-    return (r - observed) / SECONDS_PER_DAY
-
-
 def detection_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the de-duplicated detection table and return it."""
     out_dir = out_dir or workspace.new_run_folder(spark, "detections_clean")
@@ -139,16 +117,6 @@ def variability_candidates(
     )
 
 
-POINT_TYPE = T.StructType(
-    [
-        T.StructField("hmjd", T.DoubleType()),
-        T.StructField("mag", T.DoubleType()),
-        T.StructField("magerr", T.DoubleType()),
-        T.StructField("catflags", T.IntegerType()),
-    ]
-)
-
-
 def light_curves(clean: DataFrame) -> DataFrame:
     """One row per (oid, fid): its detections as an array ordered by ``hmjd``, then ``candid``."""
     pts = clean.groupBy("oid", "fid").agg(

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from skymatch import workspace
 from skymatch.operators import objects
-from skymatch.plans import inputs
 from skymatch.sources import store, tables
 from skymatch.sources.writers import write_json_catalog
 
@@ -93,7 +92,3 @@ def field_object_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "field", "fid", F.coalesce("objects", F.lit(0)).cast("bigint").alias("objects")
     )
     return in_fields.unionByName(counted.where(F.col("field").isNull()).select("field", "fid", "objects"))
-
-
-def current_object_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.current_objects(spark, data_dir).select("oid", "field")

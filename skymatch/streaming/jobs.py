@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skymatch.functions.mjd import delay_days, night
 from skymatch.operators import ingest, match, objects
 from skymatch.sources import documents, positions, tiles
 from skymatch.streaming.batchlog import BatchLog
@@ -248,7 +249,7 @@ def nightly_count_stream(detections: DataFrame, out_dir: str, checkpoint: str, t
     deduped = detections.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["candid"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(F.floor("hmjd").cast("int").alias("night"), "fid", "oid").agg(
+        partial = batch.groupBy(night().alias("night"), "fid", "oid").agg(
             F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("catflags") != 0, 1)).alias("bad")
         )
         log.write(partial, batch_id)
@@ -361,8 +362,6 @@ def arrival_rate_stream(
     per hour from a second query that de-duplicates within the hour. Read with
     ``arrival_rates``.
     """
-    from skymatch.plans.detections import delay_days
-
     spark = detections.sparkSession
     rates = BatchLog(spark, f"{out_dir}/rows", RATE_SCHEMA)
     distinct = BatchLog(spark, f"{out_dir}/distinct", DISTINCT_SCHEMA)
