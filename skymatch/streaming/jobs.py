@@ -45,10 +45,34 @@ def file_stream(
     return reader.load(folder)
 
 
-def run_available(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
+STATE_PARTITIONS_CONF = "spark.skymatch.statePartitions"
+
+
+def start_query(writer, spark: SparkSession, state_partitions: int | None = None):
+    """Start a streaming query, fixing its number of state partitions.
+
+    A new query takes its state partitions from ``spark.sql.shuffle.partitions`` when it
+    starts and keeps them in its checkpoint for life. ``state_partitions`` (or the
+    ``spark.skymatch.statePartitions`` setting) sizes them for the expected state - a few
+    for tests, thousands for a survey - without changing the session for other jobs.
+    """
+    n = state_partitions or spark.conf.get(STATE_PARTITIONS_CONF, None)
+    if not n:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(int(n)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def run_available(
+    df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], state_partitions: int | None = None
+) -> None:
     """Process everything that has landed with ``handler`` per micro-batch, then stop."""
-    q = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler).trigger(availableNow=True).start()
-    q.awaitTermination()
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler).trigger(availableNow=True)
+    start_query(writer, df.sparkSession, state_partitions).awaitTermination()
 
 
 # --- landing-area ingest of tile lines --------------------------------------------------
@@ -209,7 +233,13 @@ def current_matches(matches: BatchLog, seen: BatchLog) -> DataFrame:
 
 # --- detections ------------------------------------------------------------------------
 
-def dedup_detection_stream(detections: DataFrame, out_dir: str, checkpoint: str, tolerance: str = DEDUP_TOLERANCE) -> str:
+def dedup_detection_stream(
+    detections: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    tolerance: str = DEDUP_TOLERANCE,
+    state_partitions: int | None = None,
+) -> str:
     """Append streamed detections to a table, dropping repeated deliveries of a ``candid``.
 
     State holds each ``candid`` for ``tolerance`` of reception time; the watermark is on
@@ -217,14 +247,13 @@ def dedup_detection_stream(detections: DataFrame, out_dir: str, checkpoint: str,
     The file sink is exactly-once through its own log.
     """
     deduped = detections.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["candid"])
-    q = (
+    writer = (
         deduped.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", out_dir)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    start_query(writer, detections.sparkSession, state_partitions).awaitTermination()
     return out_dir
 
 
@@ -239,7 +268,13 @@ NIGHTLY_SCHEMA = T.StructType(
 )
 
 
-def nightly_count_stream(detections: DataFrame, out_dir: str, checkpoint: str, tolerance: str = DEDUP_TOLERANCE) -> BatchLog:
+def nightly_count_stream(
+    detections: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    tolerance: str = DEDUP_TOLERANCE,
+    state_partitions: int | None = None,
+) -> BatchLog:
     """Per-batch partial counts per (night, fid, oid) of de-duplicated detections.
 
     Read with ``nightly_counts``; a late detection adds to its own night's partials.
@@ -254,7 +289,7 @@ def nightly_count_stream(detections: DataFrame, out_dir: str, checkpoint: str, t
         )
         log.write(partial, batch_id)
 
-    run_available(deduped, checkpoint, handle)
+    run_available(deduped, checkpoint, handle, state_partitions)
     return log
 
 
@@ -282,7 +317,13 @@ STATS_SCHEMA = T.StructType(
 )
 
 
-def object_stats_stream(detections: DataFrame, out_dir: str, checkpoint: str, tolerance: str = DEDUP_TOLERANCE) -> BatchLog:
+def object_stats_stream(
+    detections: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    tolerance: str = DEDUP_TOLERANCE,
+    state_partitions: int | None = None,
+) -> BatchLog:
     """Per-batch mergeable photometry partials per (oid, fid): counts, mean and sum of
     squared deviations of good magnitudes, extremes and time span. Read with
     ``object_stats``.
@@ -306,7 +347,7 @@ def object_stats_stream(detections: DataFrame, out_dir: str, checkpoint: str, to
         )
         log.write(partial, batch_id)
 
-    run_available(deduped, checkpoint, handle)
+    run_available(deduped, checkpoint, handle, state_partitions)
     return log
 
 
@@ -356,7 +397,12 @@ DISTINCT_SCHEMA = T.StructType(
 
 
 def arrival_rate_stream(
-    detections: DataFrame, out_dir: str, checkpoint: str, late_after_days: float = 1.0, tolerance: str = DEDUP_TOLERANCE
+    detections: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    late_after_days: float = 1.0,
+    tolerance: str = DEDUP_TOLERANCE,
+    state_partitions: int | None = None,
 ) -> tuple[BatchLog, BatchLog]:
     """Hourly reception counts: all rows and late rows from one query, distinct ``candid``
     per hour from a second query that de-duplicates within the hour. Read with
@@ -384,7 +430,7 @@ def arrival_rate_stream(
         .withWatermark("received_at", tolerance)
         .dropDuplicatesWithinWatermark(["candid", "window_start"])
     )
-    run_available(per_hour, f"{checkpoint}/distinct", count_distinct)
+    run_available(per_hour, f"{checkpoint}/distinct", count_distinct, state_partitions)
     return rates, distinct
 
 

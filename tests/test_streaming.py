@@ -116,3 +116,17 @@ def test_raw_tile_files_are_ingested_once(spark, sf001, scratch_dir):
         duck(sf001, f"WITH {tiles_sql.TILE_TOKENS_CTE} SELECT count(*) AS n FROM (SELECT DISTINCT file_name, line_no FROM tok WHERE len(t) <> 187)")["n"][0]
     )
     assert sorted(os.listdir(raw)) == ["00001_v2_cat_b0.tbl.gz", "00002_v2_cat_b0.tbl.gz"]
+
+
+def test_state_partitions_are_set_for_the_query_only(spark, sf001, scratch_dir):
+    src = pq.read_table(tables.table_path(sf001, "detections"))
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    _land(landing, "part-0.parquet", src)
+    schema = spark.read.parquet(landing).schema
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted(f for f in os.listdir(os.path.join(ckpt, "offsets")) if f.isdigit())
+    with open(os.path.join(ckpt, "offsets", offsets[0])) as f:
+        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+    assert_same(spark.read.parquet(out), duck(sf001, objects_sql.DETECTION_DEDUP_SQL), key=["candid"])
