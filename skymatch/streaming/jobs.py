@@ -411,7 +411,8 @@ def arrival_rate_stream(
     spark = detections.sparkSession
     rates = BatchLog(spark, f"{out_dir}/rows", RATE_SCHEMA)
     distinct = BatchLog(spark, f"{out_dir}/distinct", DISTINCT_SCHEMA)
-    hour = F.date_trunc("hour", F.col("received_at"))
+    # Whole UTC hours from epoch seconds, independent of the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("received_at")) / 3600) * 3600)
 
     def count_rows(batch: DataFrame, batch_id: int) -> None:
         rates.write(
