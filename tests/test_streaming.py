@@ -130,3 +130,15 @@ def test_state_partitions_are_set_for_the_query_only(spark, sf001, scratch_dir):
     with open(os.path.join(ckpt, "offsets", offsets[0])) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
     assert_same(spark.read.parquet(out), duck(sf001, objects_sql.DETECTION_DEDUP_SQL), key=["candid"])
+
+
+def test_arrival_hours_are_utc_whatever_the_session_zone(spark, sf001):
+    from skymatch.plans import streams
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = streams.detection_arrival_rate(spark, sf001)
+        got.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(got, duck(sf001, objects_sql.DETECTION_ARRIVAL_RATE_SQL), key=["window_start"])
