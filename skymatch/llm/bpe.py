@@ -17,6 +17,8 @@ import itertools
 import os
 import sys
 import unicodedata
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -116,39 +118,64 @@ def piece_starts(codepoints: np.ndarray) -> np.ndarray:
 
 
 class _MergedPieces(dict):
-    """Ids of the pieces seen so far; an unknown piece is merged when it is looked up."""
+    """Ids of the pieces seen so far, as bytes; an unknown piece is merged when it is looked up."""
 
-    #: Pieces that are kept; the store starts afresh beyond this.
-    MOST = 300_000
+    #: Pieces that are kept, about 200 MB; the store starts afresh beyond this.
+    MOST = 1_000_000
 
     def __init__(self, merge):
         super().__init__()
         self._merge = merge
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.MOST:
             self.clear()
-        ids = self[piece] = self._merge(piece.encode())
+        ids = self[piece] = array("i", self._merge(piece.encode())).tobytes()
         return ids
 
 
 class ByteBpe:
     """Encoder and decoder for one table of merge ranks (base64 token and rank per line)."""
 
+    SHORT_BYTES = 100
+
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
+        # Rank of what two tokens join to, for every way to split a token in two.
+        splits = ((self.ranks.get(t[:i]), self.ranks.get(t[i:]), r) for t, r in self.ranks.items() for i in range(1, len(t)))
+        self._joined = {a << 32 | b: r for a, b, r in splits if a is not None and b is not None}
+        self._bytes = [self.ranks.get(bytes([b]), 0) for b in range(256)]
         self._merged = _MergedPieces(self.merge)
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Join the adjacent pair of lowest rank, the leftmost first, until none is known."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return (whole,)
-        n = len(piece)
+        if (whole := self.ranks.get(piece)) is not None:
+            return [whole]
+        return self._merge_short(piece) if len(piece) <= self.SHORT_BYTES else self._merge_long(piece)
+
+    def _merge_short(self, piece: bytes) -> list[int]:
+        """Search all pairs for each merge: fastest for words."""
+        joined, none = self._joined.get, 1 << 62
+        ids = [self._bytes[b] for b in piece]
+        ranks = [joined(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            ids[i] = least
+            del ids[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = joined(least << 32 | ids[i + 1], none)
+            if i:
+                ranks[i - 1] = joined(ids[i - 1] << 32 | least, none)
+        return ids
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Keep the pairs in a heap, so that time grows little faster than the piece."""
+        rank_of, n = self.ranks.get, len(piece)
         end = list(range(1, n + 1))  # end of the part that starts at each position
         before = list(range(-1, n - 1))  # start of the part before it
-        rank_of = self.ranks.get
         heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank_of(piece[i : i + 2])) is not None]
         heapq.heapify(heap)
         while heap:
@@ -163,23 +190,19 @@ class ByteBpe:
                     heapq.heappush(heap, (r, i, end[stop]))
             if i and (r := rank_of(piece[before[i] : stop])) is not None:
                 heapq.heappush(heap, (r, before[i], stop))
-        ids, i = [], 0
-        while i < n:
-            ids.append(self.ranks[piece[i : end[i]]])
-            i = end[i]
-        return tuple(ids)
+        return [self.ranks[piece[i:stop]] for i, stop in enumerate(end) if stop]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``; strings that look like special tokens are ordinary text."""
         starts = piece_starts(np.frombuffer(text.encode("utf-32-le"), np.uint32)).tolist()
-        pieces = map(text.__getitem__, map(slice, starts, [*starts[1:], len(text)]))
-        return list(itertools.chain.from_iterable(map(self._merged.__getitem__, pieces)))
+        pieces = [text[a:b] for a, b in zip(starts, [*starts[1:], len(text)])]
+        return np.frombuffer(b"".join(map(self._merged.__getitem__, pieces)), np.int32)
 
-    def offsets(self, ids: list[int]) -> list[int]:
+    def offsets(self, ids: Iterable[int]) -> list[int]:
         """Byte offset at which each token starts in the encoded text."""
-        return [0, *itertools.accumulate(len(self.tokens[i]) for i in ids)][: len(ids)]
+        return [0, *itertools.accumulate(len(self.tokens[i]) for i in ids)][:-1]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
@@ -228,7 +251,7 @@ def round_trip(text: Column, ranks_path: str) -> Column:
         bpe = codec(ranks_path)
         rows = []
         for t in texts:
-            ids = bpe.encode(t.as_py() or "")
+            ids = bpe.encode(t.as_py() or "").tolist()
             listed = hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
             rows.append((len(ids), listed, hashlib.sha256(bpe.decode(ids)).hexdigest()))
         n, listed, decoded = list(zip(*rows)) or ((), (), ())
