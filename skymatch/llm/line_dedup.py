@@ -1,9 +1,9 @@
 """Line dedup by log templates: recurring lines leave all documents but the first.
 
 A line is parsed by a tree of fixed depth, as log parsers do: first by its number of tokens,
-then by its leading tokens. Numbers count as equal. What follows the leading tokens of a long
-line is hashed in two interleaved halves, so that a field that varies at one place leaves the
-other half, and with it the template, the same.
+then by its leading tokens. Numbers count as equal. Below that leaf, the two halves of a long
+line are hashed apart, so that a field that varies at one place leaves the other half, and with
+it the template, the same. Tokens are what blanks separate.
 
 A document copied as a whole is no template: its lines recur, but always in the same
 surroundings. So each line is counted by the different surroundings it occurs in.
@@ -27,39 +27,51 @@ MIN_SURROUNDINGS_SHARE = 0.5
 
 
 def template_keys(text: Column) -> Column:
-    """For each line of ``text``, the hashes of its leaf and token halves; empty for short lines."""
-
-    def keys(tokens: Column) -> Column:
-        n = F.size(tokens)
-        leaf = F.xxhash64(n, F.slice(tokens, 1, LEADING_TOKENS))
-        whole = F.array(F.xxhash64(leaf, tokens))
-        even = F.xxhash64(leaf, F.lit(0), F.filter(tokens, lambda _, i: i % 2 == 0))
-        odd = F.xxhash64(leaf, F.lit(1), F.filter(tokens, lambda _, i: i % 2 == 1))
+    """For each line of ``text``, the hashes of its leaf and halves; none for short lines.
+
+    Only searches for blanks cut a line up: that is many times faster than splitting it.
+    """
+
+    def tokens(line: Column, n: Column) -> Column:
+        """The first ``n`` tokens, or the last for a negative ``n``."""
+        return F.call_function("substring_index", line, F.lit(" "), n.cast("int"))
+
+    def keys(line: Column) -> Column:
+        n, leaf, text = line["n"], line["leaf"], line["text"]
+        halves = F.array(F.xxhash64(leaf, tokens(text, F.floor(n / 2))), F.xxhash64(leaf, tokens(text, -F.ceil(n / 2))))
         short = F.array().cast("array<long>")
-        return F.when(n < MIN_TOKENS, short).when(n < MIN_TOKENS_VARYING, whole).otherwise(F.array(even, odd))
+        return F.when(n < MIN_TOKENS, short).when(n < MIN_TOKENS_VARYING, F.array(F.xxhash64(n, text))).otherwise(halves)
 
+    # One step at a time: a lambda computes an expression again wherever it is used.
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
-    return F.transform(F.split(plain, "\n"), lambda line: keys(F.split(F.trim(line), r"[ \t\x0B\f\r]+")))
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    blanks = F.transform(lines, lambda line: F.struct(line.alias("text"), (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))).alias("blanks")))
+    parsed = F.transform(
+        blanks,
+        lambda b: F.struct(b["text"].alias("text"), (b["blanks"] + 1).alias("n"), F.xxhash64(b["blanks"], tokens(b["text"], F.lit(LEADING_TOKENS))).alias("leaf")),
+    )
+    return F.transform(parsed, keys)
 
 
-def surroundings(text: Column) -> Column:
+def surroundings(text: Column) -> tuple[Column, Column]:
     """Two hashes that a document shares with most of its near copies, but hardly with others:
     the smallest and the largest hash of two words in a row."""
-    words = F.split(F.coalesce(text, F.lit("")), r"[ \t\n\x0B\f\r]+")
+    words = F.split(F.coalesce(text, F.lit("")), " ")
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return F.transform(F.array(pairs), lambda p: F.struct(F.array_min(p).alias("low"), F.array_max(p).alias("high")))[0]
+    return F.array_min(pairs), F.array_max(pairs)
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, text_hash, lines``: the line numbers (from 0) that each document should lose."""
     text = F.col(text_col)
+    low, high = surroundings(text)
     parsed = staged(
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), surroundings(text).alias("around"), template_keys(text).alias("keys")),
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), low.alias("low"), high.alias("high"), template_keys(text).alias("keys")),
         "line-templates",
     )
     doc = F.struct("id", "text_hash")
-    seen = parsed.select(doc.alias("doc"), "around", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
-    seen = seen.select("doc", "key", F.posexplode(F.array("around.low", "around.high")).alias("side", "around"))
+    seen = parsed.select(doc.alias("doc"), "low", "high", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
+    seen = seen.select("doc", "key", F.posexplode(F.array("low", "high")).alias("side", "around"))
     # One row per template and surroundings first, so that no template meets in one task. Two
     # sides count, as a recurring line may itself hold the smallest or the largest hash.
     places = seen.groupBy("key", "side", "around").agg(F.count("*").alias("docs"), F.min("doc").alias("first"))
