@@ -15,7 +15,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -107,13 +106,15 @@ def pack(pieces: DataFrame, tasks: int, limit: int = SEQUENCE_TOKENS) -> DataFra
     the ids or lengths are distributed.
     """
 
-    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(frames, ignore_index=True)
-        sequence, offset = place(rows["length"].to_numpy(np.int64), limit)
-        yield rows.assign(sequence_id=(TaskContext.get().partitionId() << 40) + sequence, offset=offset)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received)
+            sequence, offset = place(rows["length"].to_numpy(), limit)
+            sequence += TaskContext.get().partitionId() << 40
+            yield from rows.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.repartition(tasks).mapInPandas(packed, f"{fields}, sequence_id long, offset long")
+    return pieces.repartition(tasks).mapInArrow(packed, f"{fields}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
