@@ -3,9 +3,8 @@ de-duplication and running statistics, feed monitoring and streaming cross-match
 
 Every job reads a folder of files as a file stream (each file is taken once, recorded in
 the checkpoint), runs with ``Trigger.AvailableNow`` so it processes what has landed and
-stops, and can be restarted from its checkpoint at any time. Results are either a file
-sink (exactly-once by its own log) or a ``BatchLog`` written from ``foreachBatch`` and
-merged on read. Aggregate results keep per-batch partial aggregates, so late rows simply
+stops, and can be restarted from its checkpoint at any time. Results are a ``BatchLog``
+written from ``foreachBatch`` and merged on read. Aggregate results keep per-batch partial aggregates, so late rows simply
 add a partial for their night or object and nothing is dropped for lateness.
 """
 
@@ -22,9 +21,6 @@ from skymatch.operators import ingest, match, objects
 from skymatch.sources import documents, positions, tiles
 from skymatch.streaming.batchlog import BatchLog
 
-DEDUP_TOLERANCE = "1 hour"  # repeated deliveries arrive within minutes of each other
-
-
 def file_stream(
     spark: SparkSession,
     folder: str,
@@ -160,7 +156,9 @@ def append_document_stream(doc_lines: DataFrame, existing_keys: DataFrame, out_d
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = documents.document_rows(batch, "doc", ("file_name", "line_no"))
-        known = existing_keys.select("source_id").unionByName(inserted.read().select("source_id"))
+        # A batch repeated after a stop must not take its own rows for known ones.
+        earlier = inserted.read(with_batch=True).where(F.col("batch_id") < batch_id)
+        known = existing_keys.select("source_id").unionByName(earlier.select("source_id"))
         new = ingest.new_keys_only(rows, known, "source_id", ("file_name", "line_no"))
         inserted.write(new, batch_id)
 
@@ -233,28 +231,35 @@ def current_matches(matches: BatchLog, seen: BatchLog) -> DataFrame:
 
 # --- detections ------------------------------------------------------------------------
 
-def dedup_detection_stream(
-    detections: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    tolerance: str = DEDUP_TOLERANCE,
-    state_partitions: int | None = None,
-) -> str:
-    """Append streamed detections to a table, dropping repeated deliveries of a ``candid``.
+SEEN_SCHEMA = T.StructType([T.StructField("candid", T.LongType()), T.StructField("hmjd", T.DoubleType())])
+
 
-    State holds each ``candid`` for ``tolerance`` of reception time; the watermark is on
-    ``received_at`` (reception order), so a detection observed long ago is never late.
-    The file sink is exactly-once through its own log.
+def first_deliveries(
+    batch: DataFrame, seen: BatchLog, batch_id: int, period: str = "hmjd", keys: tuple[str, ...] = ("candid",)
+) -> DataFrame:
+    """Rows of a micro-batch whose ``keys`` no earlier batch had, each once.
+
+    However late a file lands, nothing is dropped for it. Repeated deliveries share
+    ``period``, so only the part of ``seen`` between the batch's first and last is read.
     """
-    deduped = detections.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["candid"])
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_dir)
-        .trigger(availableNow=True)
-    )
-    start_query(writer, detections.sparkSession, state_partitions).awaitTermination()
-    return out_dir
+    first, last = batch.agg(F.min(period), F.max(period)).first()
+    earlier = seen.read(with_batch=True).where(F.col("batch_id") < batch_id)
+    if first is not None:
+        earlier = earlier.where(F.col(period).between(first, last) | F.col(period).isNull())
+    return batch.dropDuplicates([*keys]).join(earlier.select(*keys), [*keys], "left_anti")
+
+
+def dedup_detection_stream(
+    detections: DataFrame, out_dir: str, checkpoint: str, state_partitions: int | None = None
+) -> BatchLog:
+    """Append streamed detections to a table, each ``candid`` once, in whatever order files land."""
+    table = BatchLog(detections.sparkSession, out_dir, detections.schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(first_deliveries(batch, table, batch_id).sortWithinPartitions("hmjd"), batch_id)
+
+    run_available(detections, checkpoint, handle, state_partitions)
+    return table
 
 
 NIGHTLY_SCHEMA = T.StructType(
@@ -272,7 +277,6 @@ def nightly_count_stream(
     detections: DataFrame,
     out_dir: str,
     checkpoint: str,
-    tolerance: str = DEDUP_TOLERANCE,
     state_partitions: int | None = None,
 ) -> BatchLog:
     """Per-batch partial counts per (night, fid, oid) of de-duplicated detections.
@@ -281,15 +285,17 @@ def nightly_count_stream(
     """
     spark = detections.sparkSession
     log = BatchLog(spark, f"{out_dir}/partials", NIGHTLY_SCHEMA)
-    deduped = detections.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["candid"])
+    seen = BatchLog(spark, f"{out_dir}/seen", SEEN_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = first_deliveries(batch, seen, batch_id)
+        seen.write(batch.sortWithinPartitions("hmjd"), batch_id)
         partial = batch.groupBy(night().alias("night"), "fid", "oid").agg(
             F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("catflags") != 0, 1)).alias("bad")
         )
         log.write(partial, batch_id)
 
-    run_available(deduped, checkpoint, handle, state_partitions)
+    run_available(detections, checkpoint, handle, state_partitions)
     return log
 
 
@@ -321,7 +327,6 @@ def object_stats_stream(
     detections: DataFrame,
     out_dir: str,
     checkpoint: str,
-    tolerance: str = DEDUP_TOLERANCE,
     state_partitions: int | None = None,
 ) -> BatchLog:
     """Per-batch mergeable photometry partials per (oid, fid): counts, mean and sum of
@@ -330,9 +335,11 @@ def object_stats_stream(
     """
     spark = detections.sparkSession
     log = BatchLog(spark, f"{out_dir}/partials", STATS_SCHEMA)
-    deduped = detections.withWatermark("received_at", tolerance).dropDuplicatesWithinWatermark(["candid"])
+    seen = BatchLog(spark, f"{out_dir}/seen", SEEN_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = first_deliveries(batch, seen, batch_id)
+        seen.write(batch.sortWithinPartitions("hmjd"), batch_id)
         good = (F.col("catflags") == 0) & F.col("mag").isNotNull()
         g = F.when(good, F.col("mag"))
         partial = batch.groupBy("oid", "fid").agg(
@@ -347,7 +354,7 @@ def object_stats_stream(
         )
         log.write(partial, batch_id)
 
-    run_available(deduped, checkpoint, handle, state_partitions)
+    run_available(detections, checkpoint, handle, state_partitions)
     return log
 
 
@@ -391,9 +398,7 @@ RATE_SCHEMA = T.StructType(
         T.StructField("late_rows", T.LongType()),
     ]
 )
-DISTINCT_SCHEMA = T.StructType(
-    [T.StructField("window_start", T.TimestampType()), T.StructField("distinct_candid", T.LongType())]
-)
+DISTINCT_SCHEMA = T.StructType([T.StructField("candid", T.LongType()), T.StructField("hour", T.LongType())])
 
 
 def arrival_rate_stream(
@@ -401,37 +406,29 @@ def arrival_rate_stream(
     out_dir: str,
     checkpoint: str,
     late_after_days: float = 1.0,
-    tolerance: str = DEDUP_TOLERANCE,
     state_partitions: int | None = None,
 ) -> tuple[BatchLog, BatchLog]:
-    """Hourly reception counts: all rows and late rows from one query, distinct ``candid``
-    per hour from a second query that de-duplicates within the hour. Read with
-    ``arrival_rates``.
+    """Hourly reception counts: a log of all rows and late rows per hour, and one that holds each
+    ``candid`` once per hour it was received in. Read with ``arrival_rates``.
     """
     spark = detections.sparkSession
     rates = BatchLog(spark, f"{out_dir}/rows", RATE_SCHEMA)
     distinct = BatchLog(spark, f"{out_dir}/distinct", DISTINCT_SCHEMA)
     # Whole UTC hours from epoch seconds, independent of the session time zone.
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("received_at")) / 3600) * 3600)
+    hour = F.floor(F.unix_seconds(F.col("received_at")) / 3600)
 
-    def count_rows(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         rates.write(
-            batch.groupBy(hour.alias("window_start")).agg(
+            batch.groupBy(F.timestamp_seconds(hour * 3600).alias("window_start")).agg(
                 F.count(F.lit(1)).alias("rows"), F.count(F.when(delay_days() > late_after_days, 1)).alias("late_rows")
             ),
             batch_id,
         )
+        received = batch.select("candid", hour.alias("hour"))
+        fresh = first_deliveries(received, distinct, batch_id, "hour", ("candid", "hour"))
+        distinct.write(fresh.sortWithinPartitions("hour"), batch_id)
 
-    def count_distinct(batch: DataFrame, batch_id: int) -> None:
-        distinct.write(batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_candid")), batch_id)
-
-    run_available(detections, f"{checkpoint}/rows", count_rows)
-    per_hour = (
-        detections.withColumn("window_start", hour)
-        .withWatermark("received_at", tolerance)
-        .dropDuplicatesWithinWatermark(["candid", "window_start"])
-    )
-    run_available(per_hour, f"{checkpoint}/distinct", count_distinct, state_partitions)
+    run_available(detections, checkpoint, handle, state_partitions)
     return rates, distinct
 
 
@@ -439,7 +436,8 @@ def arrival_rates(rates: BatchLog, distinct: BatchLog) -> DataFrame:
     r = rates.read().groupBy("window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.sum("late_rows").cast("bigint").alias("late_rows")
     )
-    d = distinct.read().groupBy("window_start").agg(F.sum("distinct_candid").cast("bigint").alias("distinct_candid"))
+    window = F.timestamp_seconds(F.col("hour") * 3600).alias("window_start")
+    d = distinct.read().groupBy(window).agg(F.count(F.lit(1)).alias("distinct_candid"))
     return r.join(d, "window_start", "left").select(
         "window_start", "rows", F.coalesce("distinct_candid", F.lit(0)).cast("bigint").alias("distinct_candid"), "late_rows"
     )

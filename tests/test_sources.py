@@ -234,3 +234,19 @@ def test_lookup_probes_and_summary(spark, scratch_dir):
     pairs = match.crossmatch(lookup.probes_from_catalog(cat), cat.withColumnRenamed("source_id", "s"), 1.0, "probe_id", source_key="s")
     assert lookup.match_summary(pairs).collect()[0].num_objs == 9
     assert lookup.match_summary(pairs.limit(0)).collect()[0].num_objs == 0
+
+
+def test_stored_sky_files_are_in_sky_order(spark, sf001, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from skymatch.sources import store, tables
+
+    path = store.cluster_by_sky(tables.read_table(spark, sf001, "zone_sources"), os.path.join(scratch_dir, "sky"))
+    files = glob.glob(os.path.join(path, "sky_band=*", "*.parquet"))
+    assert files
+    for name in files:
+        keys = pq.ParquetFile(name).read(["sky_zone", "sky_cell"]).to_pylist()
+        order = [(r["sky_zone"], r["sky_cell"]) for r in keys]
+        assert order == sorted(order)

@@ -35,12 +35,11 @@ def test_detection_dedup_resumes(spark, sf001, scratch_dir):
     _land(landing, "part-0.parquet", parts[0])
     _land(landing, "part-1.parquet", parts[1])
     schema = spark.read.parquet(landing).schema
-    jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt)
-    first = spark.read.parquet(out).count()
+    first = jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt).read().count()
     _land(landing, "part-2.parquet", parts[2])
     for _ in range(2):
-        jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt)
-    result = spark.read.parquet(out)
+        table = jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt)
+    result = table.read()
     assert first < result.count()
     assert_same(result, duck(sf001, objects_sql.DETECTION_DEDUP_SQL), key=["candid"])
 
@@ -124,12 +123,12 @@ def test_state_partitions_are_set_for_the_query_only(spark, sf001, scratch_dir):
     _land(landing, "part-0.parquet", src)
     schema = spark.read.parquet(landing).schema
     before = spark.conf.get("spark.sql.shuffle.partitions")
-    jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt, state_partitions=3)
+    table = jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt, state_partitions=3)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     offsets = sorted(f for f in os.listdir(os.path.join(ckpt, "offsets")) if f.isdigit())
     with open(os.path.join(ckpt, "offsets", offsets[0])) as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
-    assert_same(spark.read.parquet(out), duck(sf001, objects_sql.DETECTION_DEDUP_SQL), key=["candid"])
+    assert_same(table.read(), duck(sf001, objects_sql.DETECTION_DEDUP_SQL), key=["candid"])
 
 
 def test_arrival_hours_are_utc_whatever_the_session_zone(spark, sf001):
@@ -142,3 +141,49 @@ def test_arrival_hours_are_utc_whatever_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same(got, duck(sf001, objects_sql.DETECTION_ARRIVAL_RATE_SQL), key=["window_start"])
+
+
+def test_nothing_is_lost_when_the_newest_file_lands_first(spark, sf001, scratch_dir):
+    src = pq.read_table(tables.table_path(sf001, "detections"))
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    old, new = _split(src, 2)
+    _land(landing, "a.parquet", new)
+    schema = spark.read.parquet(landing).schema
+    jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt)
+    _land(landing, "b.parquet", old)
+    table = jobs.dedup_detection_stream(_stream(spark, landing, schema), out, ckpt)
+    assert_same(table.read(), duck(sf001, objects_sql.DETECTION_DEDUP_SQL), key=["candid"])
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, sf0001, scratch_dir):
+    from skymatch.plans import streams
+
+    for name in ("detections", "sky_objects", "zone_sources", "probe_uploads", "ir_tile_lines", "catalog_docs"):
+        table = pq.read_table(tables.table_path(sf0001, name))
+        for i, part in enumerate(_split(table, 2)):
+            _land(tables.table_path(scratch_dir, name), f"part-{i}.parquet", part)
+    for job in (
+        streams.landing_tile_ingest, streams.document_stream_append, streams.object_upsert_stream,
+        streams.detection_stream_dedup, streams.detection_stream_nightly_counts, streams.detection_stream_object_stats,
+        streams.detection_arrival_rate, streams.upload_stream_crossmatch, streams.object_stream_crossmatch,
+    ):
+        assert job(spark, scratch_dir).count() == job(spark, sf0001).count() > 0, job.__name__
+
+
+def test_a_document_batch_repeated_after_a_stop_keeps_its_rows(spark, sf001, scratch_dir):
+    src = pq.read_table(tables.table_path(sf001, "catalog_docs"))
+    landing, out, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ckpt"))
+    _land(landing, "d0.parquet", src)
+    schema = spark.read.parquet(landing).schema
+    existing = spark.createDataFrame([], "source_id string")
+    expected = jobs.append_document_stream(_stream(spark, landing, schema), existing, out, ckpt).read().toPandas()
+    # Without the commit record of its batch, the stream is as if stopped before it.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    log = jobs.append_document_stream(_stream(spark, landing, schema), existing, out, ckpt)
+    attempts = os.listdir(os.path.join(out, "inserted", "data", "batch_id=0"))
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
+    for attempt in attempts:
+        if attempt.startswith("attempt="):
+            assert spark.read.parquet(os.path.join(out, "inserted", "data", "batch_id=0", attempt)).count() == len(expected)
+    assert_same(log.read(), expected, key=["source_id"])
