@@ -37,8 +37,12 @@ def zone_count(h: float) -> int:
     return int(math.ceil(180.0 / h))
 
 
-def zone_height_for(radius_arcsec: float, base: float = DEFAULT_ZONE_HEIGHT) -> float:
-    """Zone height suited to a radius: at least four cone widths so a probe touches few cells."""
+LEAST_ZONE_HEIGHT = 0.005  # degrees (18 arcsec)
+
+
+def zone_height_for(radius_arcsec: float, base: float = LEAST_ZONE_HEIGHT) -> float:
+    """Zone height suited to a radius: four radii, so that a probe touches few cells and a cell
+    of a dense field holds few sources beyond its matches."""
     return max(base, 4.0 * radius_arcsec / 3600.0)
 
 

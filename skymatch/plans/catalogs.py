@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymatch import workspace
 from skymatch.operators import groups, match
-from skymatch.plans import inputs
+from skymatch.plans import inputs, zones
 from skymatch.plans import tiles as tile_jobs
-from skymatch.sources import tables
+from skymatch.sources import store, tables, tiles
 
 SWEEP_RADII = (1.0, 2.0, 4.0, 8.0, 16.0)
 
@@ -36,6 +37,43 @@ def cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("target_id", "match_rank", "source_id", "ra", "dec", "distance")
 
 
+def stored_catalog_cone_search(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Full rows of the stored tile catalog within 10 arcsec of each target, nearest first.
+
+    ``stored`` names the folder of an earlier ``curate_tile_catalog``; without it the catalog is
+    stored first. Only the sky bands of the targets are read.
+    """
+    if stored is None:
+        stored = workspace.new_run_folder(spark, "tile_catalog")
+        tile_jobs.curate_tile_catalog(spark, data_dir, stored)
+    searched = inputs.sweep_targets(spark, data_dir)
+    catalog, zone_height = store.read_near(spark, stored, searched, 10.0)
+    ranked = match.crossmatch_nearest(
+        searched, catalog, 10.0, None, "target_id", catalog_unique=True, stored_zone_height=zone_height
+    )
+    return ranked.select("target_id", "match_rank", "distance", *tiles.CATALOG_COLUMNS)
+
+
+def stored_catalog_crossmatch(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Stored zoned sources within 8 arcsec of every uploaded position.
+
+    ``stored`` names the folder of an earlier ``zone_catalog_to_sky_table``; without it the table
+    is stored first. Only the sky bands that hold positions are read.
+    """
+    if stored is None:
+        stored = workspace.new_run_folder(spark, "zone_sky_table")
+        zones.zone_catalog_to_sky_table(spark, data_dir, stored)
+    probes = inputs.upload_probes(spark, data_dir).select("upload_id", "line_no", "ra", "dec")
+    catalog, zone_height = store.read_near(spark, stored, probes, 8.0)
+    pairs = match.crossmatch(
+        probes, catalog, 8.0, ("upload_id", "line_no"), catalog_unique=True, stored_zone_height=zone_height
+    )
+    return pairs.select(
+        "upload_id", "line_no", "probe_ra", "probe_dec", "distance",
+        "source_id", "ra", "dec", "w1mpro", "w2mpro", "cc_flags", "ph_qual",
+    )
+
+
 def cone_search_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest bright, clean sources within 16 arcsec of each target.
 
@@ -106,8 +144,6 @@ def tile_to_stored_zone_crossmatch(spark: SparkSession, data_dir: str, buckets:
     """
     import uuid
 
-    from skymatch.sources import store
-
     name = f"zone_catalog_buckets_{uuid.uuid4().hex[:12]}"
     store.bucket_by_sky(_zone_targets(spark, data_dir), name, buckets=buckets)
     catalog = spark.table(name)

@@ -4,7 +4,8 @@ Spatial statements use a Dec-band join and the exact distance, never the sky gri
 """
 
 from skymatch.plans.tiles_sql import TILE_ROWS_CTE
-from skymatch.plans.uploads_sql import scale_sql, separation_sql
+from skymatch.plans.uploads_sql import UPLOAD_CROSSMATCH_SQL, scale_sql, separation_sql
+from skymatch.plans.zones_sql import ZONE_CATALOG_TO_SKY_TABLE_SQL
 
 ZONE_CATALOG_CTE = """
 catalog AS (
@@ -103,3 +104,14 @@ CATALOG_CLOSE_PAIRS_SQL = f"""WITH {ZONE_CATALOG_CTE},
 {band_pairs("pairs", "catalog", "source_id", "catalog", "source_id", 1.0, scaled=False)}
 SELECT DISTINCT probe_key AS id_a, cat_key AS id_b, distance AS separation FROM pairs WHERE probe_key < cat_key"""
 
+
+STORED_CATALOG_CONE_SEARCH_SQL = f"""WITH {TILE_ROWS_CTE},
+{band_pairs("pairs", "sweep_targets", "target_id", "tile_catalog", "source_id", 10.0)}
+SELECT probe_key AS target_id,
+  CAST(row_number() OVER (PARTITION BY probe_key ORDER BY distance, cat_key) AS INTEGER) AS match_rank,
+  distance, t.*
+FROM pairs JOIN tile_catalog t ON t.source_id = cat_key"""
+
+STORED_CATALOG_CROSSMATCH_SQL = f"""
+SELECT m.upload_id, m.line_no, m.probe_ra, m.probe_dec, m.distance, s.*
+FROM ({UPLOAD_CROSSMATCH_SQL}) m JOIN ({ZONE_CATALOG_TO_SKY_TABLE_SQL}) s ON s.source_id = CAST(m.source_id AS VARCHAR)"""

@@ -52,12 +52,13 @@ def late_detections(spark: SparkSession, data_dir: str, min_days: float = 1.0) -
 def orphan_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per oid unknown to the object table: its detections and first and last reception."""
     known = tables.read_table(spark, data_dir, "sky_objects").select("oid").distinct()
-    orphans = clean_detections(spark, data_dir).join(known, "oid", "left_anti")
-    return orphans.groupBy("oid").agg(
+    # One row per object before the join, however many detections it has.
+    objects = clean_detections(spark, data_dir).groupBy("oid").agg(
         F.count(F.lit(1)).alias("n_detections"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+    return objects.join(known, "oid", "left_anti")
 
 
 def _good(df: DataFrame) -> Column:

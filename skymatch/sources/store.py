@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymatch import workspace
-from skymatch.functions import grid
+from skymatch.functions import grid, sphere
 
 LAYOUT_FOLDER = "_layout"
 
@@ -58,21 +58,9 @@ def _register(spark: SparkSession, name: str | None, path: str, params: dict) ->
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
-ROWS_PER_BAND = 2_000_000
-MAX_BAND_HEIGHT = 30.0
-
-
-def choose_band_height(df: DataFrame, rows_per_band: int = ROWS_PER_BAND) -> float:
-    """Band height giving folders of about ``rows_per_band`` rows over the whole sky.
-
-    A bounded count (at most 180 bands' worth of rows is read) separates survey-sized
-    catalogs, which get 1-degree bands, from small ones, which get a few wide bands instead
-    of many tiny files. Only the layout depends on it; the height is recorded with the table.
-    """
-    cap = int(180 / grid.DEFAULT_BAND_HEIGHT) * rows_per_band
-    rows = df.limit(cap).count()
-    bands = max(1, rows // rows_per_band)
-    return float(min(MAX_BAND_HEIGHT, max(grid.DEFAULT_BAND_HEIGHT, 180.0 / bands)))
+#: Height in degrees of the band folders. Suited to any size, as zones order the rows within a
+#: band; survey-sized catalogs searched by position may take 1 degree.
+STORED_BAND_HEIGHT = 15.0
 
 
 def cluster_by_sky(
@@ -80,27 +68,22 @@ def cluster_by_sky(
     path: str | None = None,
     name: str | None = None,
     zone_height: float = grid.DEFAULT_ZONE_HEIGHT,
-    band_height: float | None = None,
+    band_height: float = STORED_BAND_HEIGHT,
     partition_by: str = grid.BAND_COL,
-    size_bound: DataFrame | None = None,
 ) -> str:
     """Write ``df`` clustered by sky position; returns the data folder.
 
     ``repartitionByRange`` samples the keys, so a dense region is split across tasks
-    instead of landing in one; each task then sorts its slice by zone and cell. Without
-    ``band_height`` it is chosen from the size of ``size_bound`` (a shuffle-free frame with
-    at least as many rows, such as the lines ``df`` was aggregated from), else of ``df``.
+    instead of landing in one; each task then sorts its slice by band, zone and cell, so
+    every file is in sky order.
     """
     spark = df.sparkSession
     path = path or workspace.new_run_folder(spark, f"sky_{name or 'table'}".replace(".", "_"))
-    band_height = band_height or choose_band_height(df if size_bound is None else size_bound)
     keyed = with_sky_keys(df, zone_height, band_height)
     order = [partition_by, grid.ZONE_COL, grid.CELL_COL]
     if partition_by not in (grid.BAND_COL,):
         order = [partition_by, grid.BAND_COL, grid.ZONE_COL, grid.CELL_COL]
-    laid = keyed.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(
-        *order[1:], "dec"
-    )
+    laid = keyed.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order, "dec")
     laid.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
     params = {
         "layout": "sky",
@@ -117,6 +100,21 @@ def read_sky_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_near(spark: SparkSession, path: str, positions: DataFrame, radius: float, ra: str = "ra", dec: str = "dec") -> tuple[DataFrame, float]:
+    """The part of a table stored by ``cluster_by_sky`` whose bands come within ``radius`` arcsec
+    of ``positions``, and the height of its sky zones (for ``stored_zone_height`` in matching).
+
+    The bands, at most 180 degrees divided by their height, become a filter on the stored band,
+    so folders or row groups elsewhere in the sky are not read.
+    """
+    layout = read_layout(spark, path)
+    reach = radius * 1.01 / sphere.ARCSEC_PER_DEG
+    height = float(layout["band_height"])
+    touched = F.sequence(grid.band_of(F.col(dec) - reach, height), grid.band_of(F.col(dec) + reach, height))
+    bands = positions.where(sphere.valid_position(ra, dec)).select(F.explode(touched).alias("band")).agg(F.collect_set("band")).first()[0]
+    return read_sky_table(spark, path).where(F.col(grid.BAND_COL).isin(bands)), float(layout["zone_height"])
+
+
 def bucket_by_sky(
     df: DataFrame,
     name: str,

@@ -85,3 +85,15 @@ def test_bucketed_catalog_is_not_shuffled(spark, sf001):
     assert "SortMergeJoin" in plan
     assert plan.count("hashpartitioning(sky_zone") == 1
     assert "Bucketed: true" in plan
+
+
+def test_stored_cone_search_reads_only_bands_of_the_targets(spark, sf001, scratch_dir):
+    from skymatch.plans import tiles
+    from skymatch.sources import store
+
+    path = f"{scratch_dir}/tiles"
+    tiles.curate_tile_catalog(spark, sf001, path)
+    near = spark.createDataFrame([(142.75, -63.22)], "ra double, dec double")
+    part, _ = store.read_near(spark, path, near, 10.0)
+    assert 0 < len(part.inputFiles()) and "PartitionFilters: [sky_band" in plan_text(part).replace("isnotnull(sky_band", "sky_band")
+    assert part.select("sky_band").distinct().count() == 1
