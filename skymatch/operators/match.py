@@ -57,13 +57,8 @@ def broadcast_row_limit(spark) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Bounded size check: whether ``df`` has at most ``max_rows`` rows.
-
-    ``take`` scans partitions incrementally in one stage without a shuffle and stops once
-    ``max_rows + 1`` rows are seen; each row is a one-byte literal, so at most that many
-    bytes reach the driver.
-    """
-    return len(df.select(F.lit(1).cast("byte")).take(max_rows + 1)) <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows, counted on the executors."""
+    return df.count() <= max_rows
 
 
 def cells_per_probe_bound(reach_deg: float, h: float) -> int:
