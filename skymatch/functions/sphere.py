@@ -72,6 +72,26 @@ def valid_position(ra, dec) -> Column:
     )
 
 
+def moved_position(ra, dec, pm_ra, pm_dec, years) -> tuple[Column, Column]:
+    """``(ra, dec)`` after ``years`` of proper motion, given in arcsec per year east and north.
+
+    The motion is a step along the tangent of the sphere, brought back to length 1, so it holds
+    near the poles too. Where the motion or the time is null the position stays as it is.
+    """
+    a, d = F.radians(_c(ra)), F.radians(_c(dec))
+    east = F.radians(_c(pm_ra) * _c(years) / ARCSEC_PER_DEG)
+    north = F.radians(_c(pm_dec) * _c(years) / ARCSEC_PER_DEG)
+    along = F.cos(d) - north * F.sin(d)
+    x = along * F.cos(a) - east * F.sin(a)
+    y = along * F.sin(a) + east * F.cos(a)
+    z = F.sin(d) + north * F.cos(d)
+    new_ra = F.pmod(F.degrees(F.atan2(y, x)), F.lit(360.0))
+    new_dec = F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
+    # A tiny negative angle can round up to a full turn.
+    new_ra = F.when(new_ra >= 360.0, 0.0).otherwise(new_ra)
+    return F.coalesce(new_ra, _c(ra)), F.coalesce(new_dec, _c(dec))
+
+
 def lon_to_ra(lon) -> Column:
     """Stored document longitude (ra - 180) back to RA in [0, 360)."""
     return _c(lon) + 180.0

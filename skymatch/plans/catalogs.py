@@ -9,10 +9,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymatch import workspace
+from skymatch.functions import sphere
 from skymatch.operators import groups, match
 from skymatch.plans import inputs, zones
 from skymatch.plans import tiles as tile_jobs
@@ -191,6 +195,87 @@ def mutual_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_for_tile.join(best_for_zone, ["tile_id", "zone_id"], "inner").select("tile_id", "zone_id", "distance")
 
 
+def infrared_master_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One catalog of both surveys, written and read back: bodies that are each other's best match
+    once, with the measurements of both, and every other source on its own.
+    """
+    tile = tile_jobs.tile_catalog(spark, data_dir).select(
+        F.col("source_id").alias("tile_id"), F.col("ra").alias("tile_ra"), F.col("dec").alias("tile_dec"), "w1mag", "w2mag"
+    )
+    zoned = tables.read_table(spark, data_dir, "zone_sources").distinct().select(
+        F.col("source_id").alias("zone_id"), F.col("ra").alias("zone_ra"), F.col("dec").alias("zone_dec"), "w1mpro", "w2mpro"
+    )
+    pairs = workspace.settle(mutual_best_match(spark, data_dir))
+    known = zoned.join(pairs, "zone_id", "left")
+    both = known.where(F.col("tile_id").isNotNull()).join(tile, "tile_id", "right").withColumns(
+        {"ra": F.col("tile_ra"), "dec": F.col("tile_dec")}
+    )
+    zoned_only = known.where(F.col("tile_id").isNull()).withColumns({"ra": F.col("zone_ra"), "dec": F.col("zone_dec")})
+    master = both.unionByName(zoned_only, allowMissingColumns=True).select(
+        "tile_id", "zone_id", "ra", "dec", "distance", "w1mag", "w2mag", "w1mpro", "w2mpro"
+    )
+    out_dir = out_dir or workspace.new_run_folder(spark, "infrared_master_catalog")
+    store.cluster_by_sky(master, out_dir)
+    return store.read_sky_table(spark, out_dir).select(*master.columns)
+
+
+#: Middle of the moving survey (MJD), to which proper motions are carried.
+SURVEY_MIDDLE = 59762.0
+DAYS_PER_YEAR = 365.25
+
+
+def proper_motion_crossmatch(spark: SparkSession, data_dir: str, epoch: float = SURVEY_MIDDLE) -> DataFrame:
+    """Tile sources within 2 arcsec of each current object once carried along their proper
+    motion to ``epoch``; ``ra`` and ``dec`` are the moved position.
+    """
+    rows = tile_jobs.read_tile_table(spark, data_dir).select(
+        *tiles.curated_from_tokens(tile_jobs.LINE_KEYS), tiles.token("MeanObsMJD").try_cast("double").alias("observed")
+    )
+    sources = tiles.first_per_key(rows, "source_id", tile_jobs.LINE_KEYS)
+    ra, dec = sphere.moved_position(
+        "ra", "dec", F.col("PMRA").cast("double"), F.col("PMDec").cast("double"), (epoch - F.col("observed")) / DAYS_PER_YEAR
+    )
+    pairs = match.crossmatch(
+        inputs.object_probes(spark, data_dir),
+        sources.where(sphere.valid_position("ra", "dec")).select("source_id", ra.alias("ra"), dec.alias("dec")),
+        2.0,
+        "oid",
+        catalog_unique=True,
+        probe_bound=inputs.object_versions(spark, data_dir),
+    )
+    return pairs.select("oid", "source_id", "ra", "dec", "distance")
+
+
+def _named_zoned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.zone_catalog(spark, data_dir)
+
+
+def _named_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.object_probes(spark, data_dir).withColumnRenamed("oid", "source_id")
+
+
+#: Catalogs that callers can name, each read as ``source_id, ra, dec``.
+NAMED_CATALOGS = {
+    "catwise2020": tile_jobs.tile_catalog,
+    "zone_sources": _named_zoned,
+    "sky_objects": _named_objects,
+}
+
+
+def search_named_catalog(spark: SparkSession, data_dir: str, catalog: str = "catwise2020", radius: float = 8.0) -> DataFrame:
+    """Sources of the catalog called ``catalog`` within ``radius`` arcsec of every uploaded position."""
+    if catalog not in NAMED_CATALOGS:
+        raise ValueError(f"unknown catalog {catalog!r}; known: {sorted(NAMED_CATALOGS)}")
+    sources = NAMED_CATALOGS[catalog](spark, data_dir).select(F.col("source_id").cast("string").alias("source_id"), "ra", "dec")
+    pairs = match.crossmatch(inputs.upload_probes(spark, data_dir), sources, radius, ("upload_id", "line_no"))
+    return pairs.select(F.lit(catalog).alias("catalog"), "upload_id", "line_no", "source_id", "ra", "dec", "distance")
+
+
+def named_catalog_crossmatch(spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(NAMED_CATALOGS)) -> DataFrame:
+    """``search_named_catalog`` for each of ``names``, as one table."""
+    return reduce(DataFrame.unionByName, [search_named_catalog(spark, data_dir, name) for name in names])
+
+
 def objects_nearest_counterpart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current object's nearest tile source within 2 arcsec, with the match count."""
     tile = tile_jobs.tile_catalog(spark, data_dir).select("source_id", "ra", "dec")

@@ -17,10 +17,15 @@ from pyspark.sql import types as T
 from skymatch import workspace
 from skymatch.functions.mjd import delay_days, night
 from skymatch.operators import objects
-from skymatch.sources import tables
+from skymatch.sources import store, tables
 from skymatch.sources.writers import read_json, write_json_catalog
 
 DETECTION_COLUMNS = ["candid", "oid", "fid", "hmjd", "mag", "magerr", "clrcoeff", "catflags", "received_at"]
+
+#: Days of observation in one folder of the table stored by time and brightness.
+PERIOD_DAYS = 30
+
+
 def raw_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "detections")
 
@@ -176,17 +181,38 @@ def detections_by_field_night(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def observing_period(hmjd: Column) -> Column:
+    return F.floor(hmjd / PERIOD_DAYS)
+
+
+def store_detections_by_range(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Store every delivered row for ranges of time and brightness: a folder per observing
+    period, and in it files that hold consecutive ranges of ``mag``, ``magerr`` and ``clrcoeff``.
+    """
+    return store.cluster_by_ranges(
+        raw_detections(spark, data_dir),
+        path,
+        ["mag", "magerr", "clrcoeff", "hmjd"],
+        observing_period(F.col("hmjd")),
+        "observing_period",
+    )
+
+
 def detection_range_query(
     spark: SparkSession, data_dir: str, hmjd_from: float = 59000.0, hmjd_to: float = 59030.0,
-    mag_min: float = 14.0, mag_max: float = 17.0,
+    mag_min: float = 14.0, mag_max: float = 17.0, stored: str | None = None,
 ) -> DataFrame:
     """Good detections in an observation window and magnitude range.
 
-    The range predicates reach the Parquet scan (row-group statistics on a table stored in
-    ``hmjd`` order skip everything outside); copies are removed from the few kept rows.
+    ``stored`` names a folder written by ``store_detections_by_range``; without it the detections
+    are stored first. Only the folders of the window are read, and in them only the files and
+    row groups whose magnitudes reach into the range; copies are removed from the few kept rows.
     """
-    d = raw_detections(spark, data_dir).where(
-        (F.col("hmjd") >= hmjd_from)
+    if stored is None:
+        stored = store_detections_by_range(spark, data_dir, workspace.new_run_folder(spark, "detections_by_range"))
+    d = spark.read.parquet(stored).where(
+        F.col("observing_period").between(observing_period(F.lit(hmjd_from)), observing_period(F.lit(hmjd_to)))
+        & (F.col("hmjd") >= hmjd_from)
         & (F.col("hmjd") < hmjd_to)
         & (F.col("catflags") == 0)
         & (F.col("mag") >= mag_min)
@@ -214,11 +240,11 @@ def object_detection_range_export(
     files of at most ``max_records_per_file`` records. The id range is pushed into both
     scans. Returns the written rows read back.
     """
-    in_range = (F.col("oid") >= lo) & (F.col("oid") < hi)
-    objs = objects.latest_versions(tables.read_table(spark, data_dir, "sky_objects").where(in_range)).select(
-        "oid", "source_id", "epochs", "field", "loc"
+    versions = filter_id_range(tables.read_table(spark, data_dir, "sky_objects"), lo, hi)
+    objs = workspace.settle(
+        objects.latest_versions(versions).select("oid", "source_id", "epochs", "field", "loc")
     )
-    dets = dedup_detections(raw_detections(spark, data_dir).where(in_range))
+    dets = dedup_detections(filter_id_range(raw_detections(spark, data_dir), lo, hi))
     flat = join_detections(objs, dets)
     out_dir = out_dir or workspace.new_run_folder(spark, "object_detection_export")
     write_json_catalog(flat, out_dir, max_records_per_file=max_records_per_file)

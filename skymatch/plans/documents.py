@@ -124,21 +124,58 @@ def documents_incremental_load(spark: SparkSession, data_dir: str, catalog_path:
     )
 
 
-def documents_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge documents into the tile catalog: the newest document for a key replaces the
-    stored row; keys without a document keep their tile row. Stores the merged catalog as a
-    new sky-clustered version and returns it.
-    """
-    base = tile_jobs.tile_catalog(spark, data_dir)
+def latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last valid document of each key in arrival order, in catalog shape."""
     docs = document_rows(spark, data_dir).where(F.col("source_id").isNotNull())
     rest = [c for c in docs.columns if c != "source_id"]
-    latest = (
+    return (
         docs.groupBy("source_id")
         .agg(F.max_by(F.struct(*rest), F.struct(*LINE_KEYS)).alias("_last"))
         .select("source_id", "_last.*")
         .select(*documents.CATALOG_COLUMNS)
     )
-    merged = ingest.upsert_by_key(base, latest)
+
+
+def catalog_changes(stored: DataFrame, delivered: DataFrame, key: str = "source_id") -> DataFrame:
+    """What replacing ``stored`` by ``delivered`` would change, one row per ``key`` of either.
+
+    ``status`` is ``new``, ``missing``, ``changed`` or ``same``; ``changed_columns`` names the
+    columns of ``stored`` whose values differ. Two nulls are equal, and differ from any value.
+    """
+    values = [c for c in stored.columns if c != key]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.struct(*values).alias(name))
+
+    both = side(stored, "_old").join(side(delivered, "_new"), key, "full_outer")
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in values])
+    )
+    in_both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    compared = both.select(
+        key, "_old", "_new", F.when(in_both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns")
+    )
+    status = (
+        F.when(F.col("_old").isNull(), "new")
+        .when(F.col("_new").isNull(), "missing")
+        .when(F.size("changed_columns") > 0, "changed")
+        .otherwise("same")
+    )
+    return compared.select(key, status.alias("status"), "changed_columns")
+
+
+def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivered documents would change in the tile catalog if they replaced it."""
+    return catalog_changes(tile_jobs.tile_catalog(spark, data_dir), latest_documents(spark, data_dir))
+
+
+def documents_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge documents into the tile catalog: the newest document for a key replaces the
+    stored row; keys without a document keep their tile row. Stores the merged catalog as a
+    new sky-clustered version and returns it.
+    """
+    base = tile_jobs.tile_catalog(spark, data_dir)
+    merged = ingest.upsert_by_key(base, latest_documents(spark, data_dir))
     out_dir = out_dir or workspace.new_run_folder(spark, "tile_catalog_merged")
     store.cluster_by_sky(merged, out_dir)
     return spark.read.parquet(out_dir).select(*documents.CATALOG_COLUMNS, "origin")

@@ -87,3 +87,22 @@ SELECT *, 'tile' AS origin FROM tile_catalog WHERE source_id NOT IN (SELECT sour
 EXACT_POSITION_LOOKUP_SQL = f"""WITH {DOC_ROWS_CTE}, {TILE_ROWS_CTE}
 SELECT d.file_name, d.line_no, d.source_id AS doc_id, t.source_id, t.ra, t.dec
 FROM docs d JOIN tile_catalog t ON t.ra = d.ra AND t.dec = d.dec"""
+
+_CHANGEABLE = (
+    "source_name", "ra", "dec", "w1flg", "w2flg", "sigra", "sigdec", "sigPMRA", "sigPMDEC", "w1mag", "w1sigm",
+    "w2mag", "w2sigm", "PMRA", "PMDec", "w1k", "w2k", "w1mlq", "w2mlq",
+)
+_DIFFERING = ", ".join(f"CASE WHEN t.{c} IS DISTINCT FROM d.{c} THEN '{c}' END" for c in _CHANGEABLE)
+
+CATALOG_CHANGE_REPORT_SQL = f"""WITH {TILE_ROWS_CTE}, {DOC_ROWS_CTE},
+delivered AS (
+  SELECT * FROM docs WHERE source_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY file_name DESC, line_no DESC) = 1),
+compared AS (
+  SELECT coalesce(t.source_id, d.source_id) AS source_id, t.source_id IS NULL AS is_new, d.source_id IS NULL AS is_missing,
+    list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) AS differing
+  FROM tile_catalog t FULL JOIN delivered d ON d.source_id = t.source_id)
+SELECT source_id,
+  CASE WHEN is_new THEN 'new' WHEN is_missing THEN 'missing' WHEN len(differing) > 0 THEN 'changed' ELSE 'same' END AS status,
+  CASE WHEN is_new OR is_missing THEN []::VARCHAR[] ELSE differing END AS changed_columns
+FROM compared"""

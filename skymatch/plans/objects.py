@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from skymatch import workspace
 from skymatch.operators import objects
+from skymatch.plans import detections
 from skymatch.sources import store, tables
 from skymatch.sources.writers import write_json_catalog
 
@@ -41,10 +42,9 @@ def object_store_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or workspace.new_run_folder(spark, "object_store")
     with_pos = objects.with_position(sky_objects(spark, data_dir))
     store.cluster_by_sky(with_pos, f"{out_dir}/objects")
-    detections = tables.read_table(spark, data_dir, "detections")
     name = "detections_by_object_" + out_dir.rstrip("/").rsplit("-", 1)[-1]
     store.cluster_by_attributes(
-        detections, name, hash_by="oid", sort_by=("oid", "hmjd"), path=f"{out_dir}/detections"
+        detections.raw_detections(spark, data_dir), name, hash_by="oid", sort_by=("oid", "hmjd"), path=f"{out_dir}/detections"
     )
     return spark.read.parquet(f"{out_dir}/objects").select(*OBJECT_COLUMNS, "ra", "dec")
 
@@ -64,11 +64,40 @@ def object_positions_to_documents(spark: SparkSession, data_dir: str, out_dir: s
     return spark.read.schema(schema).json(out_dir)
 
 
-def object_attribute_lookup(spark: SparkSession, data_dir: str, fid: int = 1, min_epochs: int = 100) -> DataFrame:
-    """Current objects of filter ``fid`` with at least ``min_epochs`` epochs."""
-    current = objects.latest_versions(sky_objects(spark, data_dir))
-    return current.where((F.col("fid") == fid) & (F.col("epochs") >= min_epochs)).select(
-        "oid", "field", "epochs", "source_id", "updated_at"
+def store_objects_by_attributes(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Store every object version for lookups by ``fid`` and ranges of ``epochs`` and ``field``."""
+    return store.cluster_by_ranges(sky_objects(spark, data_dir), path, ["fid", "epochs", "field"])
+
+
+def attribute_store_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store detections for ranges of time and brightness, and objects for lookups by filter,
+    epochs and field. Every input row is kept, repeated ones too. Returns the stored detections.
+    """
+    out_dir = out_dir or workspace.new_run_folder(spark, "attribute_store")
+    store_objects_by_attributes(spark, data_dir, f"{out_dir}/objects")
+    stored = detections.store_detections_by_range(spark, data_dir, f"{out_dir}/detections")
+    return spark.read.parquet(stored).select(*detections.DETECTION_COLUMNS)
+
+
+def object_attribute_lookup(
+    spark: SparkSession, data_dir: str, fid: int = 1, min_epochs: int = 100, stored: str | None = None
+) -> DataFrame:
+    """Current objects of filter ``fid`` with at least ``min_epochs`` epochs.
+
+    ``stored`` names a folder written by ``store_objects_by_attributes``; without it the objects
+    are stored first. Whole rows are read only in the range asked for; of all others just the
+    id and time, to leave out versions that a newer one replaced.
+    """
+    if stored is None:
+        stored = store_objects_by_attributes(spark, data_dir, workspace.new_run_folder(spark, "objects_by_attributes"))
+    versions = spark.read.parquet(stored)
+    newest = versions.groupBy("oid").agg(F.max("updated_at").alias("updated_at"))
+    return (
+        versions.where((F.col("fid") == fid) & (F.col("epochs") >= min_epochs))
+        .select("oid", "field", "epochs", "source_id", "updated_at")
+        .dropDuplicates(["oid", "updated_at"])
+        .join(newest, ["oid", "updated_at"], "left_semi")
+        .select("oid", "field", "epochs", "source_id", "updated_at")
     )
 
 

@@ -98,3 +98,5 @@ SELECT d.oid, d.candid, d.fid, d.hmjd, d.mag, d.magerr, d.clrcoeff, d.catflags,
   c.source_id, c.epochs, c.field, c.loc
 FROM clean d JOIN current c ON c.oid = d.oid
 WHERE d.oid >= 520000000000000 AND d.oid < 520000000100000"""
+
+ATTRIBUTE_STORE_BUILD_SQL = "SELECT * FROM detections"

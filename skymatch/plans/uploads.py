@@ -9,11 +9,12 @@ with one shuffle on the probe key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skymatch import workspace
+from skymatch.functions import sphere
 from skymatch.operators import match
 from skymatch.plans import inputs
 from skymatch.sources import positions
@@ -217,6 +218,54 @@ def sweep_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select(F.explode(rows).alias("r")).select("r.*")
 
 
+#: How far, towards the equator, a position is displaced to see what it matches by accident.
+DISPLACEMENT_ARCSEC = 60.0
+
+
+def chance_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per radius, probes with a match and probes whose displaced copy has one.
+
+    A displaced position has no source of its own, so its matches are accidents. True and
+    displaced positions are searched together; only the nearest distance of each is kept.
+    """
+    probes = inputs.upload_probes(spark, data_dir)
+    step = DISPLACEMENT_ARCSEC / sphere.ARCSEC_PER_DEG
+    places = F.array(
+        F.struct(F.lit(False).alias("displaced"), F.col("dec").alias("dec")),
+        F.struct(F.lit(True).alias("displaced"), (F.col("dec") - F.when(F.col("dec") >= 0, step).otherwise(-step)).alias("dec")),
+    )
+    searched = probes.select(*PROBE_KEYS, "ra", F.explode(places).alias("p")).select(*PROBE_KEYS, "ra", "p.displaced", "p.dec")
+    nearest = (
+        match.candidate_pairs(searched, inputs.zone_catalog(spark, data_dir), max(SWEEP_RADII))
+        .groupBy(*PROBE_KEYS, "displaced")
+        .agg(F.min("distance").alias("distance"))
+        .select("displaced", "distance")
+    )
+    given = probes.select(F.lit(None).cast("boolean").alias("displaced"), F.lit(None).cast("double").alias("distance"))
+
+    def within(r: float, displaced: bool) -> Column:
+        return F.count(F.when((F.col("displaced") == displaced) & (F.col("distance") <= r), 1))
+
+    totals = nearest.unionByName(given).agg(
+        F.count(F.when(F.col("displaced").isNull(), 1)).alias("probes"),
+        *[within(r, False).alias(f"matched_{i}") for i, r in enumerate(SWEEP_RADII)],
+        *[within(r, True).alias(f"chance_{i}") for i, r in enumerate(SWEEP_RADII)],
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(r).alias("radius"),
+                "probes",
+                F.col(f"matched_{i}").alias("matched_probes"),
+                F.col(f"chance_{i}").alias("chance_probes"),
+                F.try_divide(F.col(f"chance_{i}"), F.col(f"matched_{i}")).alias("chance_share"),
+            )
+            for i, r in enumerate(SWEEP_RADII)
+        ]
+    )
+    return totals.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def approx_match_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the 8 arcsec match distance from a mergeable sketch, plus the pair count.
 

@@ -6,6 +6,7 @@
   a spherical index.
 * ``cluster_by_attributes`` buckets a table by a key and sorts it inside each bucket, for
   key lookups and co-located joins without an exchange.
+* ``cluster_by_ranges`` orders a table by chosen columns, for range selections on them.
 
 Layout parameters are recorded as table properties and in a ``_layout`` JSON file beside
 the data (hidden from Parquet readers), so readers only trust stored cell keys whose zone
@@ -17,7 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymatch import workspace
@@ -185,6 +186,27 @@ def cluster_by_attributes(
     return path
 
 
+def cluster_by_ranges(
+    df: DataFrame, path: str, order: Sequence[str], folder: Column | None = None, folder_name: str = "part_range"
+) -> str:
+    """Write ``df`` so that ranges of the ``order`` columns read few files; returns ``path``.
+
+    Files hold consecutive ranges of ``order``, sorted, so the smallest and largest values that
+    Parquet keeps per file, row group and page rule most of them out. ``folder`` divides the table
+    into folders first, named by the value of that expression. Rows are neither added nor lost;
+    null values sort first.
+    """
+    keys = list(order)
+    if folder is not None:
+        df = df.withColumn(folder_name, folder)
+        keys = [folder_name, *keys]
+    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("errorifexists")
+    if folder is not None:
+        writer = writer.partitionBy(folder_name)
+    writer.parquet(path)
+    return path
+
+
 def catalog_inventory(spark: SparkSession, database: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Catalog tables of a database with their row counts: ``(catalog, count)``.
 

@@ -262,6 +262,28 @@ def dedup_detection_stream(
     return table
 
 
+def enrich_detection_stream(detections: DataFrame, known: DataFrame, out_dir: str, checkpoint: str) -> BatchLog:
+    """Pass on each ``candid`` once, with the columns that ``known`` holds for its ``oid``.
+
+    ``known`` has one row per ``oid`` and is stored when the stream first runs; later runs with the
+    same ``out_dir`` use that copy, so all detections of an object carry the same values.
+    Detections of other objects are passed on with nulls.
+    """
+    spark = detections.sparkSession
+    facts = BatchLog(spark, f"{out_dir}/known", known.schema)
+    if not facts.has_batches():
+        facts.write(known, 0)
+    added = [f for f in known.schema.fields if f.name != "oid"]
+    enriched = BatchLog(spark, f"{out_dir}/enriched", T.StructType(detections.schema.fields + added))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, enriched, batch_id)
+        enriched.write(fresh.join(facts.read(), "oid", "left"), batch_id)
+
+    run_available(detections, checkpoint, handle)
+    return enriched
+
+
 NIGHTLY_SCHEMA = T.StructType(
     [
         T.StructField("night", T.IntegerType()),
