@@ -5,6 +5,9 @@ then by its leading tokens. Numbers count as equal. Below that leaf, the two hal
 line are hashed apart, so that a field that varies at one place leaves the other half, and with
 it the template, the same. Tokens are what blanks separate.
 
+A passage may also recur inside of longer lines. So the sentences of a line are parsed as lines
+of their own, and leave it one by one.
+
 A document copied as a whole is no template: its lines recur, but always in the same
 surroundings. So each line is counted by the different surroundings it occurs in.
 """
@@ -21,36 +24,67 @@ LEADING_TOKENS = 3
 #: Lines with fewer tokens are left alone; from the second number on, fields may vary.
 MIN_TOKENS = 3
 MIN_TOKENS_VARYING = 16
+#: Sentences with more tokens are templates of their own, to find passages inside of lines.
+MIN_TOKENS_SENTENCE = 7
+SENTENCE_END = r"(?<=[.!?] )"
+#: More than the sentences of any line.
+PLACES = 1 << 32
 #: A template recurs if it has so many surroundings, and so large a share of them in its documents.
 MIN_SURROUNDINGS = 3
 MIN_SURROUNDINGS_SHARE = 0.5
 
 
-def template_keys(text: Column) -> Column:
-    """For each line of ``text``, the hashes of its leaf and halves; none for short lines.
+def template_parts(text: Column) -> Column:
+    """``place, key`` for each half of the lines of ``text``, and for each sentence of longer lines.
 
-    Only searches for blanks cut a line up: that is many times faster than splitting it.
+    A place is -1 less the number of a line, or a line's number times ``PLACES`` plus that of a
+    sentence in it; a sentence that fills its line has the line's place. Only searches for blanks cut a line up: that is many times faster than
+    splitting it.
     """
 
     def tokens(line: Column, n: Column) -> Column:
         """The first ``n`` tokens, or the last for a negative ``n``."""
         return F.call_function("substring_index", line, F.lit(" "), n.cast("int"))
 
-    def keys(line: Column) -> Column:
+    def blanks(line: Column) -> Column:
+        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+
+    def part(place: Column, key: Column) -> Column:
+        return F.struct(place.cast("long").alias("place"), key.alias("key"))
+
+    none = F.array().cast("array<struct<place: long, key: long>>")
+
+    def of_line(line: Column, i: Column) -> Column:
         n, leaf, text = line["n"], line["leaf"], line["text"]
-        halves = F.array(F.xxhash64(leaf, tokens(text, F.floor(n / 2))), F.xxhash64(leaf, tokens(text, -F.ceil(n / 2))))
-        short = F.array().cast("array<long>")
-        return F.when(n < MIN_TOKENS, short).when(n < MIN_TOKENS_VARYING, F.array(F.xxhash64(n, text))).otherwise(halves)
+        place = -1 - i
+        halves = F.array(
+            part(place, F.xxhash64(leaf, tokens(text, F.floor(n / 2)))), part(place, F.xxhash64(leaf, tokens(text, -F.ceil(n / 2))))
+        )
+        return F.when(n < MIN_TOKENS, none).when(n < MIN_TOKENS_VARYING, F.array(part(place, F.xxhash64(n, text)))).otherwise(halves)
+
+    def of_sentences(line: Column, i: Column) -> Column:
+        def place(s: Column, j: Column) -> Column:
+            return F.when(s == line["text"], -1 - i.cast("long")).otherwise(i.cast("long") * PLACES + j)
+
+        found = F.transform(
+            sentences(line["text"]), lambda s, j: F.when(blanks(s) >= MIN_TOKENS_SENTENCE, part(place(s, j), F.xxhash64(F.btrim(s))))
+        )
+        return F.when(line["n"] > MIN_TOKENS_SENTENCE, F.filter(found, lambda p: p.isNotNull())).otherwise(none)
 
     # One step at a time: a lambda computes an expression again wherever it is used.
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
     lines = F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    blanks = F.transform(lines, lambda line: F.struct(line.alias("text"), (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))).alias("blanks")))
+    counted = F.transform(lines, lambda line: F.struct(line.alias("text"), blanks(line).alias("blanks")))
     parsed = F.transform(
-        blanks,
+        counted,
         lambda b: F.struct(b["text"].alias("text"), (b["blanks"] + 1).alias("n"), F.xxhash64(b["blanks"], tokens(b["text"], F.lit(LEADING_TOKENS))).alias("leaf")),
     )
-    return F.transform(parsed, keys)
+    return F.flatten(F.transform(parsed, lambda line, i: F.concat(of_line(line, i), of_sentences(line, i))))
+
+
+def sentences(line: Column) -> Column:
+    """The sentences of a line, each with the blank after it."""
+    return F.split(line, SENTENCE_END)
 
 
 def surroundings(text: Column) -> tuple[Column, Column]:
@@ -62,15 +96,19 @@ def surroundings(text: Column) -> tuple[Column, Column]:
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, text_hash, lines``: the line numbers (from 0) that each document should lose."""
+    """``id, text_hash, places``: the lines and sentences that each document should lose."""
     text = F.col(text_col)
     low, high = surroundings(text)
     parsed = staged(
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), low.alias("low"), high.alias("high"), template_keys(text).alias("keys")),
+        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), low.alias("low"), high.alias("high"), template_parts(text).alias("parts")),
         "line-templates",
     )
+    # Most lines occur once. Only the others move on, with all that the rest of the work needs.
+    often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_SURROUNDINGS)
+    often = staged(often.select("key"), "frequent-lines")
+    lines = staged(parsed.select("id", "text_hash", "low", "high", F.inline("parts")).join(often, "key"), "line-places")
     doc = F.struct("id", "text_hash")
-    seen = parsed.select(doc.alias("doc"), "low", "high", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
+    seen = lines.select(doc.alias("doc"), "low", "high", "key").distinct()
     seen = seen.select("doc", "key", F.posexplode(F.array("low", "high")).alias("side", "around"))
     # One row per template and surroundings first, so that no template meets in one task. Two
     # sides count, as a recurring line may itself hold the smallest or the largest hash.
@@ -81,31 +119,40 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("first").alias("first"),
     )
     recurring = templates.where((F.col("places") >= MIN_SURROUNDINGS) & (F.col("places") >= MIN_SURROUNDINGS_SHARE * F.col("docs")))
-    lines = parsed.select("id", "text_hash", F.posexplode("keys").alias("line", "line_keys")).select("id", "text_hash", "line", F.explode("line_keys").alias("key"))
     recurring = staged(recurring.select("key", "first"), "recurring-templates")
     return (
         lines.join(recurring, "key")
         .where(~doc.eqNullSafe(F.col("first")))
         .groupBy("id", "text_hash")
-        .agg(F.collect_set("line").alias("lines"))
+        .agg(F.collect_set("place").alias("places"))
     )
 
 
+def without_places(text: Column, places: Column) -> Column:
+    """``text`` without the lines and sentences at ``places``; a line that loses all goes too."""
+
+    def shorter(line: Column, i: Column) -> Column:
+        kept = F.filter(sentences(line), lambda _, j: ~F.array_contains(places, i.cast("long") * PLACES + j))
+        return F.when(~F.array_contains(places, (-1 - i).cast("long")), F.struct(line.alias("old"), F.array_join(kept, "").alias("new")))
+
+    lines = F.filter(F.transform(F.split(text, "\n"), shorter), lambda x: x.isNotNull() & ((x["new"] != "") | (x["old"] == "")))
+    return F.array_join(F.transform(lines, lambda x: x["new"]), "\n")
+
+
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
-    """``docs`` without the lines whose template recurs across documents.
+    """``docs`` without the lines and sentences whose template recurs across documents.
 
     The document with the smallest id keeps a recurring line, so no text is lost altogether.
     A null text stays null, a text of recurring lines only becomes empty, and repeated rows are
     treated alike. All rows and columns stay; ``count_col`` names a column to add with the
-    number of lines dropped.
+    number of lines and sentences dropped.
     """
     found = staged(recurring_lines(docs, id_col, text_col), "dropped-lines")
     text = docs[text_col]
     same = found["id"].eqNullSafe(docs[id_col]) & (found["text_hash"] == F.xxhash64(text))
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(found["lines"], i)), "\n")
-    shorter = F.when(found["lines"].isNull(), text).otherwise(kept)
+    shorter = F.when(found["places"].isNull(), text).otherwise(without_places(text, found["places"]))
     columns = [shorter.alias(c) if c == text_col else docs[c] for c in docs.columns]
-    counted = [F.coalesce(F.size(found["lines"]), F.lit(0)).alias(count_col)] if count_col else []
+    counted = [F.coalesce(F.size(found["places"]), F.lit(0)).alias(count_col)] if count_col else []
     return docs.join(found, same, "left").select(*columns, *counted)
 
 

@@ -159,6 +159,16 @@ def test_recurring_lines_stay_in_one_document(spark, docs, no_docs):
     assert line_dedup.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_passages_inside_of_lines_stay_in_one_document(spark):
+    # Made-up documents of one paragraph; from id 5 on they hold the same passage.
+    passage = " ".join(f"{prose(900 + k, 9)}." for k in range(8))
+    own = {i: [" ".join(f"{prose(1000 * i + k, 10)}." for k in part) for part in (range(6), range(6, 12))] for i in range(1, 15)}
+    texts = {i: f"{a} {passage} {b}" if i >= 5 else f"{a} {b}\n\n {a}" for i, (a, b) in own.items()}
+    docs = spark.createDataFrame([(i, t, "clash", 0) for i, t in texts.items()], DOCS)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert out == {i: t if i <= 5 else " ".join(own[i]) for i, t in texts.items()}
+
+
 def brute_simhash(text):
     words = (text or "").encode().lower().split()
     if not words:
