@@ -106,7 +106,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Most lines occur once. Only the others move on, with all that the rest of the work needs.
     often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_SURROUNDINGS)
     often = staged(often.select("key"), "frequent-lines")
-    lines = staged(parsed.select("id", "text_hash", "low", "high", F.inline("parts")).join(often, "key"), "line-places")
+    lines = staged(parsed.select("id", "text_hash", "low", "high", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
     doc = F.struct("id", "text_hash")
     seen = lines.select(doc.alias("doc"), "low", "high", "key").distinct()
     seen = seen.select("doc", "key", F.posexplode(F.array("low", "high")).alias("side", "around"))
@@ -153,7 +153,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shorter = F.when(found["places"].isNull(), text).otherwise(without_places(text, found["places"]))
     columns = [shorter.alias(c) if c == text_col else docs[c] for c in docs.columns]
     counted = [F.coalesce(F.size(found["places"]), F.lit(0)).alias(count_col)] if count_col else []
-    return docs.join(found, same, "left").select(*columns, *counted)
+    # Both tables grow with the corpus, so they are merged at every size, never broadcast.
+    return docs.join(found.hint("merge"), same, "left").select(*columns, *counted)
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
