@@ -8,8 +8,8 @@ it the template, the same. Tokens are what blanks separate.
 A passage may also recur inside of longer lines. So the sentences of a line are parsed as lines
 of their own, and leave it one by one.
 
-A document copied as a whole is no template: its lines recur, but always in the same
-surroundings. So each line is counted by the different surroundings it occurs in.
+A document copied as a whole is no template. So a line leaves a document only if the first one
+that holds it is another text: the two are compared by a sample of their word pairs.
 """
 
 from __future__ import annotations
@@ -29,9 +29,12 @@ MIN_TOKENS_SENTENCE = 7
 SENTENCE_END = r"(?<=[.!?] )"
 #: More than the sentences of any line.
 PLACES = 1 << 32
-#: A template recurs if it has so many surroundings, and so large a share of them in its documents.
-MIN_SURROUNDINGS = 3
-MIN_SURROUNDINGS_SHARE = 0.5
+#: A line is a template from so many occurrences on.
+MIN_OCCURRENCES = 3
+#: Word pairs kept of each document, and the share of them that copies have in common at least.
+#: Texts that are three quarters the same passage share 0.6, copies with one word in twenty changed 0.8.
+SAMPLE_PAIRS = 64
+COPY_SHARE = 0.65
 
 
 def template_parts(text: Column) -> Column:
@@ -87,45 +90,46 @@ def sentences(line: Column) -> Column:
     return F.split(line, SENTENCE_END)
 
 
-def surroundings(text: Column) -> tuple[Column, Column]:
-    """Two hashes that a document shares with most of its near copies, but hardly with others:
-    the smallest and the largest hash of two words in a row."""
+def sample(text: Column) -> Column:
+    """The smallest hashes of two words in a row: a fair sample of a text, alike for like texts."""
     words = F.split(F.coalesce(text, F.lit("")), " ")
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return F.array_min(pairs), F.array_max(pairs)
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.hash(a, b))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS)
+
+
+def shared(a: Column, b: Column) -> Column:
+    """Estimated share of the word pairs of two texts that both have, from their samples."""
+    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SAMPLE_PAIRS)
+    return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)
+
+
+def outside_of_copies(repeats: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of ``repeats`` (``doc, first``, others) whose two documents are not copies.
+
+    ``samples`` has the ``sample`` of each ``doc``. Every document is compared with those that
+    it repeats only, so a group of copies costs no more than as many other documents.
+    """
+    samples = samples.dropDuplicates(["doc"])
+    pairs = repeats.select("doc", "first").distinct().join(samples.hint("merge"), "doc")
+    of_first = samples.select(F.col("doc").alias("first"), F.col("sample").alias("first_sample"))
+    pairs = staged(pairs, "repeating-documents").join(staged(of_first, "document-samples").hint("merge"), "first")
+    copies = staged(pairs.where(shared(F.col("sample"), F.col("first_sample")) >= COPY_SHARE).select("doc", "first"), "copies")
+    return repeats.join(copies.hint("merge"), ["doc", "first"], "left_anti")
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, text_hash, places``: the lines and sentences that each document should lose."""
     text = F.col(text_col)
-    low, high = surroundings(text)
-    parsed = staged(
-        docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), low.alias("low"), high.alias("high"), template_parts(text).alias("parts")),
-        "line-templates",
-    )
+    doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
+    parsed = staged(docs.select(doc.alias("doc"), sample(text).alias("sample"), template_parts(text).alias("parts")), "line-templates")
     # Most lines occur once. Only the others move on, with all that the rest of the work needs.
-    often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_SURROUNDINGS)
+    often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_OCCURRENCES)
     often = staged(often.select("key"), "frequent-lines")
-    lines = staged(parsed.select("id", "text_hash", "low", "high", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
-    doc = F.struct("id", "text_hash")
-    seen = lines.select(doc.alias("doc"), "low", "high", "key").distinct()
-    seen = seen.select("doc", "key", F.posexplode(F.array("low", "high")).alias("side", "around"))
-    # One row per template and surroundings first, so that no template meets in one task. Two
-    # sides count, as a recurring line may itself hold the smallest or the largest hash.
-    places = seen.groupBy("key", "side", "around").agg(F.count("*").alias("docs"), F.min("doc").alias("first"))
-    templates = places.groupBy("key").agg(
-        F.greatest(F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)).alias("places"),
-        (F.sum("docs") / 2).alias("docs"),
-        F.min("first").alias("first"),
-    )
-    recurring = templates.where((F.col("places") >= MIN_SURROUNDINGS) & (F.col("places") >= MIN_SURROUNDINGS_SHARE * F.col("docs")))
-    recurring = staged(recurring.select("key", "first"), "recurring-templates")
-    return (
-        lines.join(recurring, "key")
-        .where(~doc.eqNullSafe(F.col("first")))
-        .groupBy("id", "text_hash")
-        .agg(F.collect_set("place").alias("places"))
-    )
+    lines = staged(parsed.select("doc", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
+    first = staged(lines.groupBy("key").agg(F.min("doc").alias("first")), "first-lines")
+    repeats = staged(lines.join(first.hint("merge"), "key").where(F.col("doc") != F.col("first")).select("doc", "first", "place"), "repeated-lines")
+    found = outside_of_copies(repeats, parsed.select("doc", "sample"))
+    return found.groupBy("doc").agg(F.collect_set("place").alias("places")).select("doc.*", "places")
 
 
 def without_places(text: Column, places: Column) -> Column:
@@ -142,7 +146,8 @@ def without_places(text: Column, places: Column) -> Column:
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """``docs`` without the lines and sentences whose template recurs across documents.
 
-    The document with the smallest id keeps a recurring line, so no text is lost altogether.
+    The document with the smallest id keeps a recurring line, so no text is lost altogether;
+    copies of that document stay whole, so that they can still be told as copies.
     A null text stays null, a text of recurring lines only becomes empty, and repeated rows are
     treated alike. All rows and columns stay; ``count_col`` names a column to add with the
     number of lines and sentences dropped.

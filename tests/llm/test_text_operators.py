@@ -169,6 +169,15 @@ def test_passages_inside_of_lines_stay_in_one_document(spark):
     assert out == {i: t if i <= 5 else " ".join(own[i]) for i, t in texts.items()}
 
 
+def test_copies_do_not_protect_a_notice(spark):
+    # Made-up documents: ten different ones and one copied 40 times hold the same notice.
+    notice = prose(1, 14)
+    own = {i: (prose(300 + min(i, 20), 40), prose(400 + min(i, 20), 40)) for i in range(10, 60)}
+    docs = spark.createDataFrame([(i, f"{a}\n{notice}\n{b}", "clash", 0) for i, (a, b) in own.items()], DOCS)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert out == {i: f"{a}\n{notice}\n{b}" if i == 10 else f"{a}\n{b}" for i, (a, b) in own.items()}
+
+
 def brute_simhash(text):
     words = (text or "").encode().lower().split()
     if not words:
