@@ -30,7 +30,7 @@ SENTENCE_END = r"(?<=[.!?] )"
 #: More than the sentences of any line.
 PLACES = 1 << 32
 #: A line is a template from so many occurrences on.
-MIN_OCCURRENCES = 3
+MIN_OCCURRENCES = 2
 #: Word pairs kept of each document, and the share of them that copies have in common at least.
 #: Texts that are three quarters the same passage share 0.6, copies with one word in twenty changed 0.8.
 SAMPLE_PAIRS = 64

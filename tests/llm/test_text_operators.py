@@ -178,6 +178,14 @@ def test_copies_do_not_protect_a_notice(spark):
     assert out == {i: f"{a}\n{notice}\n{b}" if i == 10 else f"{a}\n{b}" for i, (a, b) in own.items()}
 
 
+def test_two_documents_are_enough_for_a_passage(spark):
+    # Made-up documents that have nothing in common but one sentence.
+    texts = {i: [f"{prose(700 + i, 40)}.", f"{prose(710 + i, 40)}."] for i in (1, 2)}
+    docs = spark.createDataFrame([(i, f"{a} {prose(720, 30)}. {b}", "clash", 0) for i, (a, b) in texts.items()], DOCS)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert out == {1: f"{texts[1][0]} {prose(720, 30)}. {texts[1][1]}", 2: " ".join(texts[2])}
+
+
 def brute_simhash(text):
     words = (text or "").encode().lower().split()
     if not words:
