@@ -33,8 +33,8 @@ PLACES = 1 << 32
 MIN_OCCURRENCES = 2
 #: Word pairs kept of each document, and the share of them that copies have in common at least.
 #: Texts that are three quarters the same passage share 0.6, copies with one word in twenty changed 0.8.
-SAMPLE_PAIRS = 64
-COPY_SHARE = 0.65
+SAMPLE_PAIRS = 128
+COPY_SHARE = 0.67
 
 
 def template_parts(text: Column) -> Column:

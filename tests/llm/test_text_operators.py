@@ -186,6 +186,15 @@ def test_two_documents_are_enough_for_a_passage(spark):
     assert out == {1: f"{texts[1][0]} {prose(720, 30)}. {texts[1][1]}", 2: " ".join(texts[2])}
 
 
+def test_a_notice_leaves_texts_that_are_mostly_notice(spark):
+    # Made-up documents: three quarters of each are the same notice.
+    notice = "\n".join(prose(500 + k, 15) for k in range(20))
+    own = {i: prose(600 + i, 100) for i in range(40)}
+    docs = spark.createDataFrame([(i, f"{t}\n{notice}", "clash", 0) for i, t in own.items()], DOCS)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert sum(out[i] == t for i, t in own.items()) >= 30 and out[0] == f"{own[0]}\n{notice}"
+
+
 def brute_simhash(text):
     words = (text or "").encode().lower().split()
     if not words:
