@@ -64,6 +64,13 @@ def test_main_text_leaves_out_marked_parts_and_constant_slots(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    # Made-up pages: one article many times, each with a counter of its own that is no text.
+    made = [(i, f"http://h.example/{i}", f"<script>track({i})</script>" + PAGE.format("same" if i < 20 else f"number{i}")) for i in range(22)]
+    rows = html_text.extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in rows if r["page_id"] < 20} == {"Title same\nShare this page\nText & more same end\nLast é same"}
+
+
 def test_deep_and_broken_pages_are_read():
     deep = "<div>" * 3000 + "text" + "</p></div>" * 10
     nodes, texts = html_text.read_page(deep)
