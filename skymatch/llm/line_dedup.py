@@ -6,7 +6,9 @@ line are hashed apart, so that a field that varies at one place leaves the other
 it the template, the same. Tokens are what blanks separate.
 
 A passage may also recur inside of longer lines. So the sentences of a line are parsed as lines
-of their own, and leave it one by one.
+of their own, and leave it one by one. A passage that starts or ends inside of a sentence is found
+by runs of words that start where the hash of two words says so, whatever stands around them; from
+there it is followed word by word, as far as the first document that holds it reads the same.
 
 A document copied as a whole is no template. So a line leaves a document only if the first one
 that holds it is another text: the two are compared by a sample of their word pairs.
@@ -29,6 +31,13 @@ MIN_TOKENS_SENTENCE = 7
 SENTENCE_END = r"(?<=[.!?] )"
 #: More than the sentences of any line.
 PLACES = 1 << 32
+#: Places from here on are numbers of words, where a recurring run of ``RUN_WORDS`` words starts.
+#: One in ``RUN_EVERY`` word pairs starts a run.
+RUNS = 1 << 61
+RUN_WORDS = 16
+RUN_EVERY = 6
+#: Stands for cut words until lines and sentences are cut; no character of any text.
+CUT = "\ufdd0"
 #: A line is a template from so many occurrences on.
 MIN_OCCURRENCES = 2
 #: Word pairs kept of each document, and the share of them that copies have in common at least.
@@ -90,11 +99,57 @@ def sentences(line: Column) -> Column:
     return F.split(line, SENTENCE_END)
 
 
-def sample(text: Column) -> Column:
+def word_hashes(text: Column) -> Column:
+    """A hash of each word of a text, numbers being equal."""
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
+    return F.transform(F.split(plain, "[ \n]"), lambda w: F.hash(w))
+
+
+def word_pairs(words: Column) -> Column:
+    return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.hash(a, b))
+
+
+def sample(pairs: Column) -> Column:
     """The smallest hashes of two words in a row: a fair sample of a text, alike for like texts."""
-    words = F.split(F.coalesce(text, F.lit("")), " ")
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.hash(a, b))
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS)
+    return F.slice(F.sort_array(F.array_distinct(F.filter(pairs, lambda x: x.isNotNull()))), 1, SAMPLE_PAIRS)
+
+
+def run_starts(pairs: Column) -> Column:
+    """Numbers of the words that start a run; the same in a passage wherever it stands.
+
+    Blanks, rules and rows of numbers repeat a few words only and are no runs.
+    """
+    starts = F.transform(pairs, lambda x, i: F.when(x % RUN_EVERY == 0, i))
+    whole = F.filter(starts, lambda i: i <= F.size(pairs) - (RUN_WORDS - 1))
+    return F.filter(whole, lambda i: F.size(F.array_distinct(F.slice(pairs, i + 1, F.lit(RUN_WORDS - 1)))) >= RUN_WORDS // 2)
+
+
+def runs(pairs: Column) -> Column:
+    """``place, key`` of each run of words."""
+    return F.transform(
+        run_starts(pairs),
+        lambda i: F.struct((i.cast("long") + RUNS).alias("place"), F.xxhash64(F.slice(pairs, i + 1, F.lit(RUN_WORDS - 1))).alias("key")),
+    )
+
+
+def around_runs(kept: DataFrame, words: DataFrame) -> DataFrame:
+    """``key, before, after``: the words around each run in the document that keeps it.
+
+    ``kept`` has ``key, first, first_place``. The words reach to the next runs on either side: a
+    passage that goes on beyond those is followed from there.
+    """
+    of_first = kept.groupBy("first").agg(F.collect_list(F.struct("key", (F.col("first_place") - RUNS).cast("int").alias("i"))).alias("runs"))
+    read = of_first.join(words.dropDuplicates(["doc"]).withColumnRenamed("doc", "first").hint("merge"), "first")
+    read = read.select("runs", "words", run_starts(word_pairs(F.col("words"))).alias("starts"))
+    one = read.select("words", "starts", F.explode("runs").alias("run")).select("words", "run.*", "starts", F.array_position("starts", F.col("run.i")).cast("int").alias("n"))
+    low = F.coalesce(F.get("starts", F.col("n") - 2), F.lit(0))
+    high = F.coalesce(F.get("starts", F.col("n")) + RUN_WORDS, F.size("words"))
+    end = F.col("i") + RUN_WORDS
+    return one.select(
+        "key",
+        F.reverse(F.slice("words", low + 1, F.col("i") - low)).alias("before"),
+        F.slice("words", end + 1, F.greatest(high - end, F.lit(0))).alias("after"),
+    )
 
 
 def shared(a: Column, b: Column) -> Column:
@@ -121,15 +176,59 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``id, text_hash, places``: the lines and sentences that each document should lose."""
     text = F.col(text_col)
     doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
-    parsed = staged(docs.select(doc.alias("doc"), sample(text).alias("sample"), template_parts(text).alias("parts")), "line-templates")
+    parsed = staged(docs.select(doc.alias("doc"), word_hashes(text).alias("words"), template_parts(text).alias("lines")), "document-words")
+    # An array of one, so that the word pairs are computed once.
+    paired = F.transform(F.array(word_pairs(F.col("words"))), lambda p: F.struct(sample(p).alias("sample"), runs(p).alias("runs")))[0]
+    words = parsed.select("doc", "words")
+    parsed = parsed.select("doc", "lines", paired.alias("p")).select("doc", "p.sample", F.concat("lines", "p.runs").alias("parts"))
+    parsed = staged(parsed, "line-templates")
     # Most lines occur once. Only the others move on, with all that the rest of the work needs.
     often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_OCCURRENCES)
     often = staged(often.select("key"), "frequent-lines")
     lines = staged(parsed.select("doc", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
-    first = staged(lines.groupBy("key").agg(F.min("doc").alias("first")), "first-lines")
-    repeats = staged(lines.join(first.hint("merge"), "key").where(F.col("doc") != F.col("first")).select("doc", "first", "place"), "repeated-lines")
-    found = outside_of_copies(repeats, parsed.select("doc", "sample"))
-    return found.groupBy("doc").agg(F.collect_set("place").alias("places")).select("doc.*", "places")
+    first = lines.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("f")).select("key", F.col("f.doc").alias("first"), F.col("f.place").alias("first_place"))
+    repeats = lines.join(staged(first, "first-lines").hint("merge"), "key").where(F.col("doc") != F.col("first"))
+    repeats = staged(repeats.select("doc", "first", "key", "place", "first_place"), "repeated-lines")
+    found = staged(outside_of_copies(repeats, parsed.select("doc", "sample")), "recurring-lines")
+    kept = found.where(F.col("place") >= RUNS).select("key", "first", "first_place").distinct()
+    around = staged(around_runs(kept, words), "words-around")
+    found = found.join(around.hint("merge"), "key", "left")
+    run = F.when(F.col("place") >= RUNS, F.struct((F.col("place") - RUNS).cast("int").alias("i"), "before", "after"))
+    places = F.collect_set(F.when(F.col("place") < RUNS, F.col("place")))
+    return found.groupBy("doc").agg(places.alias("places"), F.collect_list(run).alias("runs")).select("doc.*", "places", "runs")
+
+
+def without_runs(text: Column, found: Column) -> Column:
+    """``text`` with ``CUT`` and the sentence ends and line ends only in place of recurring words."""
+
+    def same(a: Column, b: Column) -> Column:
+        """Number of leading words that are equal."""
+        return (F.array_position(F.concat(F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False))), F.array(F.lit(False))), False) - 1).cast("int")
+
+    def reach(words: Column, run: Column) -> Column:
+        i, n = run["i"], F.least(F.size(run["before"]), run["i"])
+        before = F.reverse(F.slice(words, i - n + 1, n))
+        after = F.slice(words, i + RUN_WORDS + 1, F.size(run["after"]))
+        return F.struct((i - same(before, run["before"])).alias("start"), (i + RUN_WORDS + same(after, run["after"])).alias("end"))
+
+    def cut(tokens: Column, start: Column, end: Column) -> Column:
+        ends = F.regexp_replace(F.array_join(F.slice(tokens, start + 1, end - start), ""), "([.!?]) |[^\n]", "$1")
+        return F.concat(F.lit(CUT), F.regexp_replace(ends, "([.!?])", CUT + "$1 "))
+
+    def joined(tokens: Column, reaches: Column) -> Column:
+        def step(done: Column, x: Column) -> Column:
+            start, end = F.greatest(x["start"], done["end"]), F.greatest(x["end"], done["end"])
+            own = F.array_join(F.slice(tokens, done["end"] + 1, start - done["end"]), "")
+            return F.struct(end.alias("end"), F.concat(done["text"], F.array(own, cut(tokens, start, end))).alias("text"))
+
+        none = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("text"))
+        rest = lambda done: F.concat(F.array_join(done["text"], ""), F.array_join(F.slice(tokens, done["end"] + 1, F.size(tokens)), ""))
+        return F.aggregate(reaches, none, step, rest)
+
+    # Arrays of one, so that words and tokens are computed once.
+    reaches = F.transform(F.array(word_hashes(text)), lambda words: F.array_sort(F.transform(found, lambda run: reach(words, run))))[0]
+    shorter = F.transform(F.array(F.struct(F.split(text, "(?<=[ \n])").alias("tokens"), reaches.alias("reaches"))), lambda x: joined(x["tokens"], x["reaches"]))[0]
+    return F.when(F.size(found) == 0, text).otherwise(shorter)
 
 
 def without_places(text: Column, places: Column) -> Column:
@@ -137,7 +236,8 @@ def without_places(text: Column, places: Column) -> Column:
 
     def shorter(line: Column, i: Column) -> Column:
         kept = F.filter(sentences(line), lambda _, j: ~F.array_contains(places, i.cast("long") * PLACES + j))
-        return F.when(~F.array_contains(places, (-1 - i).cast("long")), F.struct(line.alias("old"), F.array_join(kept, "").alias("new")))
+        new = F.regexp_replace(F.array_join(kept, ""), f"{CUT}([.!?] )?", "")
+        return F.when(~F.array_contains(places, (-1 - i).cast("long")), F.struct(line.alias("old"), new.alias("new")))
 
     lines = F.filter(F.transform(F.split(text, "\n"), shorter), lambda x: x.isNotNull() & ((x["new"] != "") | (x["old"] == "")))
     return F.array_join(F.transform(lines, lambda x: x["new"]), "\n")
@@ -150,14 +250,14 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies of that document stay whole, so that they can still be told as copies.
     A null text stays null, a text of recurring lines only becomes empty, and repeated rows are
     treated alike. All rows and columns stay; ``count_col`` names a column to add with the
-    number of lines and sentences dropped.
+    number of lines and sentences dropped, which is 1 at least if words were.
     """
     found = staged(recurring_lines(docs, id_col, text_col), "dropped-lines")
     text = docs[text_col]
     same = found["id"].eqNullSafe(docs[id_col]) & (found["text_hash"] == F.xxhash64(text))
-    shorter = F.when(found["places"].isNull(), text).otherwise(without_places(text, found["places"]))
+    shorter = F.when(found["places"].isNull(), text).otherwise(without_places(without_runs(text, found["runs"]), found["places"]))
     columns = [shorter.alias(c) if c == text_col else docs[c] for c in docs.columns]
-    counted = [F.coalesce(F.size(found["places"]), F.lit(0)).alias(count_col)] if count_col else []
+    counted = [F.when(found["places"].isNull(), 0).otherwise(F.greatest(F.size(found["places"]), F.lit(1))).alias(count_col)] if count_col else []
     # Both tables grow with the corpus, so they are merged at every size, never broadcast.
     return docs.join(found.hint("merge"), same, "left").select(*columns, *counted)
 

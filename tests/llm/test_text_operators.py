@@ -178,6 +178,14 @@ def test_copies_do_not_protect_a_notice(spark):
     assert out == {i: f"{a}\n{notice}\n{b}" if i == 10 else f"{a}\n{b}" for i, (a, b) in own.items()}
 
 
+def test_passages_are_cut_at_their_first_and_last_word(spark):
+    # Made-up documents: the same 60 words, without a full stop, in the middle of a sentence.
+    own = {i: (f"{prose(800 + i, 9)}. {prose(820 + i, 20)}", f"{prose(840 + i, 20)}.\n{prose(860 + i, 30)}") for i in range(1, 9)}
+    docs = spark.createDataFrame([(i, f"{a} {prose(880, 60)} {b}", "clash", 0) for i, (a, b) in own.items()], DOCS)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(docs).collect()}
+    assert out == {i: f"{a} {prose(880, 60)} {b}" if i == 1 else f"{a} {b}" for i, (a, b) in own.items()}
+
+
 def test_two_documents_are_enough_for_a_passage(spark):
     # Made-up documents that have nothing in common but one sentence.
     texts = {i: [f"{prose(700 + i, 40)}.", f"{prose(710 + i, 40)}."] for i in (1, 2)}
