@@ -262,13 +262,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("text_key"))
     rows = text.select("id", "text_key", described(F.col("text"), shingle_words, percent).alias("s")).select("id", "text_key", "s.*")
     rows = staged(rows, "shingle-sets")
-    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("least_id"), F.min("text_key").alias("text_key"), F.first("lists").alias("lists"))
+    sets = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("least_id"), F.min(F.struct("text_key", "id")).alias("example"), F.first("lists").alias("lists"))
     sets = staged(sets, "distinct-shingle-sets")
-    members = sets.select("set_key", "text_key", F.inline("lists")).join(clusters(sets), "node").select("group_id", "set_key", "text_key")
+    members = sets.select("set_key", "example", F.inline("lists")).join(clusters(sets), "node").select("group_id", "set_key", "example")
     members = staged(members, "cluster-members")
-    # One text of each set; copies meet before they are shuffled.
-    wanted = text.join(members.select("text_key").distinct(), "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    links = verified_links(members.join(wanted, "text_key").select("group_id", "set_key", "text"), shingle_words, percent)
+    # One text of each set. Its id is part of the key, so copies of a text go to many tasks.
+    example = F.struct("text_key", "id")
+    wanted = text.select(example.alias("example"), "text").join(members.select("example").distinct(), "example", "left_semi").dropDuplicates(["example"])
+    links = verified_links(members.join(wanted, "example").select("group_id", "set_key", "text"), shingle_words, percent)
     groups = staged(connected_components(sets.select("set_key"), links, "set_key").join(sets, "set_key").select("set_key", "group_id", "least_id"), "alike-sets")
     least = groups.groupBy("group_id").agg(F.min("least_id").alias("component_id"))
     labels = staged(groups.join(least, "group_id").select("set_key", "component_id"), "alike-set-labels")
