@@ -1,9 +1,10 @@
 """Line dedup by log templates: recurring lines leave all documents but the first.
 
 A line is parsed by a tree of fixed depth, as log parsers do: first by its number of tokens,
-then by its leading tokens. Numbers count as equal. Below that leaf, the two halves of a long
-line are hashed apart, so that a field that varies at one place leaves the other half, and with
-it the template, the same. Tokens are what blanks separate.
+then by its leading tokens. Numbers count as equal. In a line of some length one quarter may hold
+fields that vary: it has four templates, each without one quarter, the leading tokens included.
+So a line recurs only if three quarters of it stand in another document, each word in its place.
+Tokens are what blanks separate.
 
 A passage may also recur inside of longer lines. So the sentences of a line are parsed as lines
 of their own, and leave it one by one. A passage that starts or ends inside of a sentence is found
@@ -22,10 +23,9 @@ from pyspark.sql import functions as F
 from skymatch.llm.staging import staged
 from skymatch.sources.tables import read_table
 
-LEADING_TOKENS = 3
 #: Lines with fewer tokens are left alone; from the second number on, fields may vary.
 MIN_TOKENS = 3
-MIN_TOKENS_VARYING = 16
+MIN_TOKENS_VARYING = 8
 #: Sentences with more tokens are templates of their own, to find passages inside of lines.
 MIN_TOKENS_SENTENCE = 7
 SENTENCE_END = r"(?<=[.!?] )"
@@ -47,7 +47,7 @@ COPY_SHARE = 0.67
 
 
 def template_parts(text: Column) -> Column:
-    """``place, key`` for each half of the lines of ``text``, and for each sentence of longer lines.
+    """``place, key`` for each template of the lines of ``text``, and for each sentence of longer lines.
 
     A place is -1 less the number of a line, or a line's number times ``PLACES`` plus that of a
     sentence in it; a sentence that fills its line has the line's place. Only searches for blanks cut a line up: that is many times faster than
@@ -67,12 +67,17 @@ def template_parts(text: Column) -> Column:
     none = F.array().cast("array<struct<place: long, key: long>>")
 
     def of_line(line: Column, i: Column) -> Column:
-        n, leaf, text = line["n"], line["leaf"], line["text"]
-        place = -1 - i
-        halves = F.array(
-            part(place, F.xxhash64(leaf, tokens(text, F.floor(n / 2)))), part(place, F.xxhash64(leaf, tokens(text, -F.ceil(n / 2))))
-        )
-        return F.when(n < MIN_TOKENS, none).when(n < MIN_TOKENS_VARYING, F.array(part(place, F.xxhash64(n, text)))).otherwise(halves)
+        n, text, place = line["n"], line["text"], -1 - i
+        quarters = [F.floor(n * k / 4) for k in (1, 2, 3)]
+
+        def without(start: Column | None, end: Column | None) -> Column:
+            """The template in which the tokens from ``start`` to ``end`` may vary."""
+            before = F.lit("") if start is None else tokens(text, start)
+            after = F.lit("") if end is None else tokens(text, end - n)
+            return part(place, F.xxhash64(n, before, after))
+
+        varying = F.array(*[without(a, b) for a, b in zip([None, *quarters], [*quarters, None])])
+        return F.when(n < MIN_TOKENS, none).when(n < MIN_TOKENS_VARYING, F.array(part(place, F.xxhash64(n, text)))).otherwise(varying)
 
     def of_sentences(line: Column, i: Column) -> Column:
         def place(s: Column, j: Column) -> Column:
@@ -87,10 +92,7 @@ def template_parts(text: Column) -> Column:
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
     lines = F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     counted = F.transform(lines, lambda line: F.struct(line.alias("text"), blanks(line).alias("blanks")))
-    parsed = F.transform(
-        counted,
-        lambda b: F.struct(b["text"].alias("text"), (b["blanks"] + 1).alias("n"), F.xxhash64(b["blanks"], tokens(b["text"], F.lit(LEADING_TOKENS))).alias("leaf")),
-    )
+    parsed = F.transform(counted, lambda b: F.struct(b["text"].alias("text"), (b["blanks"] + 1).alias("n")))
     return F.flatten(F.transform(parsed, lambda line, i: F.concat(of_line(line, i), of_sentences(line, i))))
 
 
@@ -140,7 +142,9 @@ def around_runs(kept: DataFrame, words: DataFrame) -> DataFrame:
     """
     of_first = kept.groupBy("first").agg(F.collect_list(F.struct("key", (F.col("first_place") - RUNS).cast("int").alias("i"))).alias("runs"))
     read = of_first.join(words.dropDuplicates(["doc"]).withColumnRenamed("doc", "first").hint("merge"), "first")
-    read = read.select("runs", "words", run_starts(word_pairs(F.col("words"))).alias("starts"))
+    # An array of one, so that the word pairs are computed once.
+    starts = F.transform(F.array(word_pairs(F.col("words"))), run_starts)[0]
+    read = read.select("runs", "words", starts.alias("starts"))
     one = read.select("words", "starts", F.explode("runs").alias("run")).select("words", "run.*", "starts", F.array_position("starts", F.col("run.i")).cast("int").alias("n"))
     low = F.coalesce(F.get("starts", F.col("n") - 2), F.lit(0))
     high = F.coalesce(F.get("starts", F.col("n")) + RUN_WORDS, F.size("words"))

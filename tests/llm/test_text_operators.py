@@ -295,3 +295,14 @@ def test_language_model_counts_and_held_out_scores(spark, no_docs):
     assert sum(r["score"] for r in unseen) > 0.6 * sum(r["base_score"] for r in unseen)  # higher: less negative
     assert all(r["score"] < 0 for r in rows)
     assert language_model.score_documents(no_docs.select("doc_id", "text")).count() == 0
+
+
+def test_text_that_occurs_once_stays(spark):
+    # Made-up documents: lines that share their first half, or their first 12 of 24 words.
+    texts = {1: f"{prose(1, 30)} {prose(2, 30)}", 2: f"{prose(1, 30)} {prose(3, 30)}", 3: f"{prose(4, 12)} {prose(5, 12)}", 4: f"{prose(4, 12)} {prose(6, 12)}"}
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(spark.createDataFrame([(i, t, "clash", 0) for i, t in texts.items()], DOCS)).collect()}
+    assert prose(3, 30) in out[2] and out[3] == texts[3] and out[4] == texts[4]
+    # Made-up log lines, each with a name of its own.
+    logs = [(i, f"{prose(40 + i, 30)}\nUser {prose(60 + i, 1)} logged in from the main office today", "clash", 0) for i in range(8)]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(spark.createDataFrame(logs, DOCS)).collect()}
+    assert out == {i: t if i == 0 else t.split("\n")[0] for i, t, *_ in logs}
