@@ -221,6 +221,21 @@ def detection_range_query(
     return dedup_detections(d).select(*DETECTION_COLUMNS)
 
 
+#: Attributes by whose ranges detections are selected.
+RANGE_COLUMNS = ["hmjd", "mag", "magerr", "clrcoeff"]
+
+
+def detections_in_ranges(stored: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
+    """Detections whose attributes lie in ``ranges``, bounds included, each delivery once.
+
+    ``stored`` is the table of ``attribute_store_build``: row groups outside of any one of the ranges
+    are not read. A null lies in no range.
+    """
+    for column, (low, high) in ranges.items():
+        stored = stored.where(F.col(column).between(low, high))
+    return dedup_detections(stored).select(*DETECTION_COLUMNS)
+
+
 def approx_nightly_distinct_objects(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct objects per (night, filter) from a HyperLogLog++ sketch (mergeable)."""
     return raw_detections(spark, data_dir).groupBy(night().alias("night"), "fid").agg(

@@ -49,6 +49,23 @@ def documents_bulk_replace(spark: SparkSession, data_dir: str, name: str = DEFAU
     return spark.table(name).select(*documents.CATALOG_COLUMNS)
 
 
+WHOLE_CATALOG = "whole_documents_catalog"
+
+
+def documents_whole_load(spark: SparkSession, data_dir: str, name: str = WHOLE_CATALOG) -> DataFrame:
+    """Load valid documents with all their fields and report the fields: ``field, type, documents``.
+
+    The named catalog then holds one row per valid line: where it came from, its text as it came
+    (``doc``), and the same as a ``VARIANT`` (``document``), in which any field can be queried, as in
+    ``SELECT document:remark::string``. Corrupt lines are counted and logged.
+    """
+    lines = documents.with_variant(catalog_doc_lines(spark, data_dir), "document")
+    corrupt = lines.where(F.col("document").isNull()).count()
+    log.info("whole load of %s: %d corrupt lines", name, corrupt)
+    replace_catalog(lines.where(F.col("document").isNotNull()).select(*LINE_KEYS, "doc", "document"), name)
+    return documents.field_summary(spark.table(name))
+
+
 def document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot be loaded as a catalog source, with the first failing reason."""
     return documents.document_problems(catalog_doc_lines(spark, data_dir), "doc", LINE_KEYS)

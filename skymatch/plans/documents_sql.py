@@ -34,6 +34,17 @@ docs AS (
 
 DOCUMENTS_BULK_REPLACE_SQL = f"WITH {DOC_ROWS_CTE} SELECT * EXCLUDE (file_name, line_no) FROM docs"
 
+DOCUMENTS_WHOLE_LOAD_SQL = """
+WITH valid AS (
+  SELECT CAST(doc AS JSON) AS j FROM catalog_docs WHERE json_valid(doc) AND json_type(doc) = 'OBJECT')
+SELECT replace(substr(fullkey, 3), '"', '') AS field,
+  CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type,
+  count(*) AS documents
+FROM valid, json_tree(valid.j) t
+WHERE t.key IS NOT NULL AND NOT contains(fullkey, '[')
+GROUP BY ALL"""
+
 DOCUMENT_VALIDATION_SQL = """
 WITH parsed AS (
   SELECT file_name, line_no, j, coalesce(json_type(j) = 'OBJECT', false) AS valid
@@ -47,6 +58,7 @@ checked AS (
       WHEN json_extract(j, '$.loc') IS NULL
         OR coalesce(json_type(j, '$.loc.coordinates') <> 'ARRAY', true)
         OR json_array_length(j, '$.loc.coordinates') <> 2
+        OR 'VARCHAR' IN (json_type(j, '$.loc.coordinates[0]'), json_type(j, '$.loc.coordinates[1]'))
         OR TRY_CAST(json_extract_string(j, '$.loc.coordinates[0]') AS DOUBLE) IS NULL
         OR TRY_CAST(json_extract_string(j, '$.loc.coordinates[1]') AS DOUBLE) IS NULL THEN 'no_loc'
       WHEN TRY_CAST(json_extract_string(j, '$.loc.coordinates[0]') AS DOUBLE) NOT BETWEEN -180 AND 180

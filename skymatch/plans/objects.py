@@ -69,13 +69,21 @@ def store_objects_by_attributes(spark: SparkSession, data_dir: str, path: str) -
     return store.cluster_by_ranges(sky_objects(spark, data_dir), path, ["fid", "epochs", "field"])
 
 
-def attribute_store_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store detections for ranges of time and brightness, and objects for lookups by filter,
-    epochs and field. Every input row is kept, repeated ones too. Returns the stored detections.
+def attribute_store_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, group_bytes: int = store.ROW_GROUP_BYTES
+) -> DataFrame:
+    """Store detections for ranges of time, brightness, its error or colour, alone or together, and
+    objects for lookups by filter, epochs and field. Every input row is kept, repeated ones too.
+
+    Single detections and objects are found by their ids as well. Returns the stored detections.
     """
     out_dir = out_dir or workspace.new_run_folder(spark, "attribute_store")
-    store_objects_by_attributes(spark, data_dir, f"{out_dir}/objects")
-    stored = detections.store_detections_by_range(spark, data_dir, f"{out_dir}/detections")
+    store.cluster_by_curve(
+        sky_objects(spark, data_dir), f"{out_dir}/objects", ["fid", "epochs", "field"], keys=["oid", "source_id"], group_bytes=group_bytes
+    )
+    stored = store.cluster_by_curve(
+        detections.raw_detections(spark, data_dir), f"{out_dir}/detections", detections.RANGE_COLUMNS, keys=["candid"], group_bytes=group_bytes
+    )
     return spark.read.parquet(stored).select(*detections.DETECTION_COLUMNS)
 
 

@@ -11,6 +11,11 @@ binary floating point.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +32,77 @@ POSITION_DECIMALS = 7
 VALIDATION_REASONS = ("corrupt", "no_key", "legacy_key", "no_loc", "bad_loc")
 
 
+_DUPLICATE_NAMES_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+
+def with_variant(docs: DataFrame, name: str, doc_col: str = "doc") -> DataFrame:
+    """Add ``name``: the line as a ``VARIANT``, or null unless it is exactly one JSON object.
+
+    A parser stops at the end of the first value, so the line is parsed as the first element of an
+    array that ends with a checksum of the line: text after the object breaks the array or moves the
+    checksum. Where an object gives a name twice, the last value counts.
+    """
+    spark = docs.sparkSession
+    before = spark.conf.get(_DUPLICATE_NAMES_CONF, None)
+    # The setting is read when the expression is built.
+    spark.conf.set(_DUPLICATE_NAMES_CONF, "true")
+    try:
+        checksum = F.xxhash64(doc_col)
+        parts = F.try_parse_json(F.concat(F.lit("["), F.col(doc_col), F.lit(","), checksum.cast("string"), F.lit("]")))
+        whole = F.ltrim(F.col(doc_col), F.lit(" \t\r\n")).startswith("{") & (F.try_variant_get(parts, "$[1]", "long") == checksum)
+        return docs.withColumn(name, F.when(whole, F.try_variant_get(parts, "$[0]", "variant")))
+    finally:
+        if before is None:
+            spark.conf.unset(_DUPLICATE_NAMES_CONF)
+        else:
+            spark.conf.set(_DUPLICATE_NAMES_CONF, before)
+
+
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """Add ``_valid`` (the line is a JSON object), the text fields and the parsed ``_loc``."""
-    parsed = docs.withColumn("_valid", F.json_object_keys(F.col(doc_col)).isNotNull()).withColumn(
-        "_j", F.from_json(F.col(doc_col), _TEXT_SCHEMA)
-    )
+    """Add ``_valid`` (the line is exactly one JSON object), the text fields and the parsed ``_loc``."""
+    parsed = with_variant(docs, "_whole", doc_col).withColumn("_valid", F.col("_whole").isNotNull()).drop("_whole")
+    parsed = parsed.withColumn("_j", F.from_json(F.col(doc_col), _TEXT_SCHEMA))
     return parsed.withColumn("_loc", F.from_json(F.col("_j.loc"), _LOC_SCHEMA))
 
 
+def _type_name(value) -> str:
+    if isinstance(value, bool):
+        return "boolean"
+    names = {str: "string", int: "number", float: "number", dict: "object", list: "array"}
+    return "null" if value is None else names[type(value)]
+
+
+def document_fields(document: dict) -> set[tuple[str, str]]:
+    """``(field, type)`` of every field, those of nested objects by their path."""
+    found, open_objects = set(), [("", document)]
+    while open_objects:
+        prefix, fields = open_objects.pop()
+        for name, value in fields.items():
+            found.add((prefix + name, _type_name(value)))
+            if isinstance(value, dict):
+                open_objects.append((f"{prefix}{name}.", value))
+    return found
+
+
+def field_summary(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """``field, type, documents``: how many documents hold each field with each type.
+
+    ``docs`` has valid documents only. Each task counts its own; only the counts are shuffled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for line in batch.column(0):
+                counts.update(document_fields(json.loads(line.as_py())))
+            rows = [(*key, n) for key, n in counts.items()]
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["field", "type", "documents"])
+
+    counted = docs.select(doc_col).mapInArrow(count, "field string, type string, documents long")
+    return counted.groupBy("field", "type").agg(F.sum("documents").alias("documents"))
+
+
 def _coordinate(i: int) -> Column:
     return F.get(F.col("_loc.coordinates"), i).try_cast("double")
 
@@ -69,8 +137,10 @@ def validation_reason() -> Column:
     has_id = F.col("_j._id").isNotNull()
     has_legacy = F.col("_j.source_id").isNotNull()
     coords = F.col("_loc.coordinates")
+    quoted = F.contains(F.from_json(F.col("_j.loc"), "coordinates string")["coordinates"], F.lit('"'))
     two_numbers = (
         coords.isNotNull()
+        & ~quoted
         & (F.size(coords) == 2)
         & _coordinate(0).isNotNull()
         & _coordinate(1).isNotNull()

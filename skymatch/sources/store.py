@@ -6,7 +6,9 @@
   a spherical index.
 * ``cluster_by_attributes`` buckets a table by a key and sorts it inside each bucket, for
   key lookups and co-located joins without an exchange.
-* ``cluster_by_ranges`` orders a table by chosen columns, for range selections on them.
+* ``cluster_by_ranges`` orders a table by chosen columns, for range selections on the first.
+* ``cluster_by_curve`` orders it along a curve through chosen columns, so that a range of any one
+  of them reads little, and keeps filters for looking up single keys.
 
 Layout parameters are recorded as table properties and in a ``_layout`` JSON file beside
 the data (hidden from Parquet readers), so readers only trust stored cell keys whose zone
@@ -16,8 +18,10 @@ height they know.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,6 +190,36 @@ def cluster_by_attributes(
     return path
 
 
+#: Size of the row groups of tables stored for ranges; the filters of a key take a sixteenth of it.
+ROW_GROUP_BYTES = 128 << 20
+#: Bits of each column's rank in the order of ``cluster_by_curve``.
+RANK_BITS = 8
+
+
+def curve_place(df: DataFrame, columns: Sequence[str], name: str, bits: int = RANK_BITS) -> DataFrame:
+    """Add ``name``, the place of each row on a curve that fills the space of ``columns``.
+
+    Each column is cut into ranges of about equal row counts, whatever its distribution, and the
+    bits of the range numbers are interleaved and read as a Gray code: from one cell to the next,
+    only one column changes. Rows close on the curve are close in every column. Nulls and NaN share
+    a range of their own at the end.
+    """
+    values, ranks = ([f"_{kind}_{i}" for i in range(len(columns))] for kind in ("value", "rank"))
+    df = df.withColumns({v: F.col(c).cast("double") for v, c in zip(values, columns)})
+    ranges = 1 << bits
+    bounds = df.approxQuantile(values, [k / ranges for k in range(1, ranges - 1)], 0.5 / ranges)
+    splits = [[-math.inf, *sorted(set(cuts) - {math.inf, -math.inf} or {0.0}), math.inf] for cuts in bounds]
+    ranked = Bucketizer(splitsArray=splits, inputCols=values, outputCols=ranks, handleInvalid="keep").transform(df)
+    place = F.lit(0).cast("long")
+    for i, rank in enumerate(ranks):
+        for bit in range(bits):
+            one = F.shiftright(F.col(rank).cast("long"), bit).bitwiseAND(F.lit(1).cast("long"))
+            place += F.shiftleft(one, bit * len(columns) + len(columns) - 1 - i)
+    halvings = F.array(*[F.lit(1 << k) for k in range((bits * len(columns) - 1).bit_length())])
+    place = F.aggregate(halvings, place, lambda x, by: x.bitwiseXOR(F.call_function("shiftright", x, by)))
+    return ranked.withColumn(name, place).drop(*values, *ranks)
+
+
 def cluster_by_ranges(
     df: DataFrame, path: str, order: Sequence[str], folder: Column | None = None, folder_name: str = "part_range"
 ) -> str:
@@ -207,6 +241,26 @@ def cluster_by_ranges(
     return path
 
 
+def cluster_by_curve(
+    df: DataFrame, path: str, columns: Sequence[str], keys: Sequence[str] = (), group_bytes: int = ROW_GROUP_BYTES
+) -> str:
+    """Write ``df`` so that a range of any of ``columns`` reads few row groups; returns ``path``.
+
+    Rows lie in the order of ``curve_place``, so every file and row group spans a small range of
+    each column, and the smallest and largest values that Parquet keeps rule most of them out: of n
+    row groups, a narrow range of one of d columns reads about n^(1 - 1/d). ``keys`` are columns
+    looked up by single values: each row group gets a Bloom filter for them. Rows are neither added
+    nor lost.
+    """
+    place = "_curve_place"
+    laid = curve_place(df, columns, place).repartitionByRange(place).sortWithinPartitions(place, *columns).drop(place)
+    writer = laid.write.mode("errorifexists").option("parquet.block.size", group_bytes)
+    for key in keys:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true")
+    writer.option("parquet.bloom.filter.max.bytes", group_bytes // 16).parquet(path)
+    return path
+
+
 def catalog_inventory(spark: SparkSession, database: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Catalog tables of a database with their row counts: ``(catalog, count)``.
 

@@ -78,8 +78,9 @@ def replace_catalog(
 ) -> str:
     """Make the named catalog table hold exactly ``df``'s rows; returns the new data folder.
 
-    The rows are written to a fresh folder first; only then is the table definition
-    switched to it, so a failed write leaves the previous catalog in place.
+    The rows are written to a fresh folder first, and only then does the table point to it. So a
+    failed write leaves the previous catalog in place, and readers find a table at any moment. Only
+    where columns or format change must the table be dropped and created anew.
     """
     spark: SparkSession = df.sparkSession
     location = location or workspace.new_run_folder(spark, f"catalog_{name.replace('.', '_')}")
@@ -87,16 +88,22 @@ def replace_catalog(
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.save(location)
-    if _is_external(spark, name):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source=format)
+        return location
+    details = _table_details(spark, name)
+    if details.get("Type", "").upper() != "EXTERNAL":
         raise ValueError(f"{name} is a managed table; replace it through its owner")
-    spark.catalog.createTable(name, path=location, source=format)
+    columns = [(f.name, f.dataType) for f in spark.read.format(format).load(location).schema]
+    if columns == [(f.name, f.dataType) for f in spark.table(name).schema] and details.get("Provider", "").lower() == format:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=location, source=format)
     return location
 
 
-def _is_external(spark: SparkSession, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").collect()
-    return bool(rows) and rows[0]["data_type"].upper() == "EXTERNAL"
+def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name in ('Type', 'Provider')").collect()
+    return {r["col_name"]: r["data_type"] for r in rows}
