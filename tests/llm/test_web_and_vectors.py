@@ -99,3 +99,31 @@ def test_top_k_equals_brute_force(spark, scale):
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == sorted(expected)
     assert topk.top_k(table.limit(0), table).count() == 0
     assert topk.top_k(table.limit(0), table.limit(0)).count() == 0
+
+
+LONG = "A long paragraph of the article that says much about its subject. " * 4
+
+
+@pytest.mark.parametrize("html, expected", [
+    (f'<div class="layout with-sidebar"><h1>T</h1><p>{LONG}</p><div class="sidebar">Side</div></div>', ["T", LONG.strip()]),
+    (f"<form><h1>T</h1><p>{LONG}</p><form>Your name</form></form>", None),
+    (f'<h1>T</h1><div id="no-comments"><p>{LONG}</p></div>', ["T", LONG.strip()]),
+    (f'<h1>T</h1><p>{LONG}</p><p class="share-price">Shares rose</p><p class="share-buttons">Share</p>', ["T", LONG.strip(), "Shares rose"]),
+    (f"<article><h2>Teaser</h2></article><div><h1>T</h1><p>{LONG}</p></div>", ["Teaser", "T", LONG.strip()]),
+    (f"<header><h1>T</h1><a>Home</a></header><div><p>{LONG}</p></div>", ["T", LONG.strip()]),
+    (f'<article><h1>T</h1><p>{LONG}</p><div class="comments">{LONG * 4}</div></article>', ["T", LONG.strip()]),
+])
+def test_common_layouts_keep_their_article(html, expected):
+    texts = html_text.read_page(f"<html><body>{html}</body></html>")[1]
+    assert texts == expected if expected else texts[:2] == ["T", LONG.strip()]
+
+
+def test_templates_are_found_per_layout_whatever_their_names(spark):
+    # Made-up pages of one host in two layouts; no class says what a part is.
+    post = '<div class="x1"><div class="x2">Start Shop About</div><h1>Post {0}</h1><p>Text {0}</p><div class="x3">We use small files</div></div>'
+    offer = '<section><p>Offer {0}</p><p>Price {0}</p></section><section class="y"><p>Write to us</p></section>'
+    made = [(i, f"http://h.example/{i}", (post if i % 2 else offer).format(i)) for i in range(20)]
+    made.append((99, "http://h.example/broken", "<"))
+    rows = html_text.extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in rows if r["page_id"] < 99}
+    assert texts == {i: f"Post {i}\nText {i}" if i % 2 else f"Offer {i}\nPrice {i}" for i in range(20)}
