@@ -16,12 +16,12 @@ import heapq
 import itertools
 import os
 import sys
-import unicodedata
 from array import array
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +83,22 @@ def _compositions() -> tuple[np.ndarray, np.ndarray]:
     return then, np.array([f[CLOSED] for f in known], np.uint8)
 
 
+def _code_points(category: str) -> np.ndarray:
+    """All code points that tiktoken takes for letters (L) or numbers (N).
+
+    It may know a newer Unicode than Python does. Given every character, it only keeps those that
+    its pattern finds.
+    """
+    single_bytes = {bytes([b]): b for b in range(256)}
+    found = tiktoken.Encoding(category, pat_str=rf"\p{{{category}}}", mergeable_ranks=single_bytes, special_tokens={})
+    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    return np.frombuffer(bytes(found.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32)
+
+
 @functools.cache
 def _symbols() -> np.ndarray:
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)], np.uint8)
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    table[_code_points("L")], table[_code_points("N")] = LETTER, NUMBER
     table[WHITE_SPACE] = SPACE
     return table
 

@@ -20,8 +20,9 @@ from skymatch.sources.tables import read_table
 #: frame header alone outweighs what compression saves.
 BANDS = ((0, 0.0, 2.5), (256, 1.1, 2.5), (1024, 1.3, 2.7), (4096, 1.5, 2.9), (16384, 1.6, 3.2))
 CHUNK_BYTES = 4096
-#: Largest share of chunks that may lie outside their band.
-BAD_CHUNK_SHARE = 0.5
+#: Largest share of chunks that may lie outside their band. Of the texts labelled as good, none that
+#: the word rules keep has such a chunk.
+BAD_CHUNK_SHARE = 0.2
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 

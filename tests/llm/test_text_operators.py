@@ -1,5 +1,6 @@
 """Text operators against plain Python versions on small rows, odd ones included."""
 
+import base64
 import collections
 import hashlib
 import math
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -306,3 +308,28 @@ def test_text_that_occurs_once_stays(spark):
     logs = [(i, f"{prose(40 + i, 30)}\nUser {prose(60 + i, 1)} logged in from the main office today", "clash", 0) for i in range(8)]
     out = {r["doc_id"]: r["text"] for r in line_dedup.drop_recurring_lines(spark.createDataFrame(logs, DOCS)).collect()}
     assert out == {i: t if i == 0 else t.split("\n")[0] for i, t, *_ in logs}
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # Single bytes only, so the number of pieces shows in no id: each kind is told by its neighbours.
+    ranks = {bytes([b]): b for b in range(256)} | {b"a" * 2: 256}
+    expected = tiktoken.Encoding("expected", pat_str=packing.SPLIT.replace("| ?", "|x?"), mergeable_ranks=ranks, special_tokens={})
+    assert expected.encode_ordinary("aa") == [256]
+    for kind, code in (("L", bpe.LETTER), ("N", bpe.NUMBER)):
+        only = tiktoken.Encoding(kind, pat_str=rf"\p{{{kind}}}+", mergeable_ranks=ranks, special_tokens={})
+        known = bpe._symbols() == code
+        points = np.r_[0:0xD800:1, 0xE000 : 0x110000 : 1]
+        for part in np.array_split(points, 500):
+            found = bytes(b for i in only.encode_ordinary("|".join(map(chr, part))) for b in (b"aa" if i == 256 else bytes([i]))).decode()
+            assert found == "".join(chr(c) for c in part if known[c])
+
+
+def test_prose_with_a_large_part_of_noise_is_rejected():
+    # Made-up noise: random bytes as base64, in lines as in mail attachments.
+    noise = base64.b64encode(random.Random(5).randbytes(13_500)).decode()
+    noise = "\n".join(noise[i : i + 76] for i in range(0, len(noise), 76))
+    compressor = zstandard.ZstdCompressor(level=3)
+    words = [prose(i, 1) for i in range(300)]
+    text = " ".join(random.Random(6).choices(words, k=3500)).encode()
+    assert quality.compression(text, compressor)[2]
+    assert not quality.compression(text + b"\n" + noise.encode(), compressor)[2]
