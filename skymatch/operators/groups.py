@@ -9,6 +9,7 @@ executor recomputes at most one round.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
+    """The smallest ``v`` of every ``u``, written first.
+
+    A join splits the edges of a node with very many neighbours across tasks, but only if the other
+    side is a table of its own and no aggregate on the same key.
+    """
+    return _cut(edges.groupBy("u").agg(F.min("v").alias(name)))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -37,9 +47,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest member of its neighbourhood."""
     n = _undirected(edges)
-    mins = n.groupBy("u").agg(F.min("v").alias("mv")).select(
-        "u", F.least(F.col("u"), F.col("mv")).alias("m")
-    )
+    mins = _smallest_neighbours(n, "mv").select("u", F.least(F.col("u"), F.col("mv")).alias("m"))
     out = n.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.where(F.col("u") != F.col("v")).distinct()
 
@@ -47,7 +55,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     n = _undirected(edges).where(F.col("v") < F.col("u"))
-    mins = n.groupBy("u").agg(F.min("v").alias("m"))
+    mins = _smallest_neighbours(n, "m")
     joined = n.join(mins, "u")
     out = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
         mins.select("u", F.col("m").alias("v"))
@@ -108,7 +116,7 @@ def greedy_matching(
     """
     rank = F.struct(*[F.col(c) for c in order])
     remaining = _cut(candidates)
-    accepted = None
+    accepted = []
     for _ in range(MAX_ROUNDS * 50):
         if remaining.limit(1).count() == 0:
             break
@@ -117,12 +125,11 @@ def greedy_matching(
         tagged = remaining.withColumn("_r", rank)
         dominant = tagged.join(best_left, [left, "_r"], "left_semi").join(best_right, [right, "_r"], "left_semi").drop("_r")
         dominant = _cut(dominant)
-        accepted = dominant if accepted is None else _cut(accepted.unionByName(dominant))
+        accepted.append(dominant)
         remaining = _cut(
             remaining.join(dominant.select(left), left, "left_anti").join(dominant.select(right), right, "left_anti")
         )
     else:
         raise RuntimeError("greedy matching did not finish")
-    if accepted is None:
-        return candidates.limit(0)
-    return accepted
+    # Each round's pairs lie in a folder of their own, written once.
+    return reduce(DataFrame.unionByName, accepted) if accepted else candidates.limit(0)

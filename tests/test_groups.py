@@ -3,6 +3,8 @@ generated graphs and on the jobs' own pairs."""
 
 import random
 
+from pyspark.sql import functions as F
+
 from oracle import duck
 from skymatch.operators import groups
 from skymatch.plans import catalogs, catalogs_sql
@@ -91,3 +93,24 @@ def test_friends_of_friends_on_tables(spark, sf001):
     got = {r.source_id: (r.group_id, r.group_size) for r in catalogs.friends_of_friends_groups(spark, sf001).collect()}
     assert got == {n: (g, sizes[g]) for n, g in roots.items()}
     assert any(s > 1 for s in sizes.values())
+
+
+def test_the_neighbours_of_one_node_go_to_several_tasks(spark):
+    # One node with very many neighbours; partitions count as skewed from a few kilobytes on.
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        edges = spark.range(1, 60_000).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+        edges = edges.unionByName(spark.range(100_000, 100_500).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v")))
+        star = groups._large_star(edges)
+        star.collect()
+        assert "skew=true" in star._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert groups.connected_components(spark.range(60_000), edges).where("group_id <> 0").count() == 0
