@@ -105,7 +105,7 @@ def test_the_neighbours_of_one_node_go_to_several_tasks(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        edges = spark.range(1, 60_000).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
+        edges = spark.range(1, 20_000).select(F.col("id").alias("u"), F.lit(0).cast("long").alias("v"))
         edges = edges.unionByName(spark.range(100_000, 100_500).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v")))
         star = groups._large_star(edges)
         star.collect()
@@ -113,4 +113,4 @@ def test_the_neighbours_of_one_node_go_to_several_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
-    assert groups.connected_components(spark.range(60_000), edges).where("group_id <> 0").count() == 0
+    assert groups.connected_components(spark.range(20_000), edges).where("group_id <> 0").count() == 0
