@@ -100,3 +100,6 @@ FROM clean d JOIN current c ON c.oid = d.oid
 WHERE d.oid >= 520000000000000 AND d.oid < 520000000100000"""
 
 ATTRIBUTE_STORE_BUILD_SQL = "SELECT * FROM detections"
+
+DETECTION_OBJECT_STREAM_JOIN_SQL = f"""WITH {CURRENT_CTE}, {CLEAN_DETECTIONS_CTE}
+SELECT d.*, o.source_id, o.epochs, o.field, o.loc, o.updated_at FROM clean d JOIN current o ON o.oid = d.oid"""

@@ -17,6 +17,7 @@ height they know.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 from collections.abc import Sequence
@@ -261,6 +262,26 @@ def cluster_by_curve(
     return path
 
 
+#: Most ranges that ``read_keys`` looks up.
+KEY_RANGES = 64
+
+
+def read_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The part of ``stored``, a table in the order of the number ``key``, that may hold ``keys``.
+
+    The keys, however many, are summed up as at most ``KEY_RANGES`` ranges. These become a filter on
+    the stored column, so files and row groups between them are not read. Other keys inside of a range
+    remain: join with ``keys`` to leave them out.
+    """
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return stored.where(F.lit(False))
+    part = F.floor((F.col(key) - low) / ((high - low + 1) / KEY_RANGES))
+    ranges = keys.groupBy(part).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    within = [F.col(key).between(r["low"], r["high"]) for r in ranges]
+    return stored.where(functools.reduce(Column.__or__, within))
+
+
 def catalog_inventory(spark: SparkSession, database: str | None = None, names: Sequence[str] | None = None) -> DataFrame:
     """Catalog tables of a database with their row counts: ``(catalog, count)``.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skymatch import workspace
 from skymatch.functions.mjd import delay_days, night
 from skymatch.operators import ingest, match, objects
 from skymatch.sources import documents, positions, tiles
@@ -284,6 +285,57 @@ def enrich_detection_stream(detections: DataFrame, known: DataFrame, out_dir: st
     return enriched
 
 
+OBJECT_VALUES = ["source_id", "epochs", "field", "loc", "updated_at"]
+
+
+def join_detection_object_streams(
+    detections: DataFrame, versions: DataFrame, out_dir: str, checkpoint: str
+) -> tuple[BatchLog, BatchLog]:
+    """Pass on each ``candid`` with its object, as soon as both have arrived; either may be first.
+
+    One query reads both streams, so a restart resumes them together. Detections of unknown objects
+    are stored and wait without limit. A batch reads only those of objects that it brings itself.
+    Returns what was passed on, with the object as it was then, and the object versions; read with
+    ``detections_with_current_objects`` to have later versions replace earlier ones.
+    """
+    spark = detections.sparkSession
+    versions = versions.select("oid", *OBJECT_VALUES)
+    joined_schema = T.StructType(detections.schema.fields + [f for f in versions.schema.fields if f.name != "oid"])
+    seen = BatchLog(spark, f"{out_dir}/seen", SEEN_SCHEMA)
+    waiting = BatchLog(spark, f"{out_dir}/waiting", detections.schema)
+    known = BatchLog(spark, f"{out_dir}/objects", versions.schema)
+    joined = BatchLog(spark, f"{out_dir}/joined", joined_schema)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where(F.col("detection").isNotNull()).select("detection.*")
+        # Settled, as a frequent object's detections are split across tasks only when joined to a plain table.
+        fresh = workspace.settle(first_deliveries(arrived, seen, batch_id))
+        known.write(objects.latest_versions(batch.where(F.col("version").isNotNull()).select("version.*")), batch_id)
+        per_object = known.read(with_batch=True).groupBy("oid").agg(
+            F.max_by(F.struct(*OBJECT_VALUES), "updated_at").alias("current"), F.min("batch_id").alias("since")
+        )
+        current = workspace.settle(per_object.select("oid", "current.*", "since"))
+        earlier = waiting.read(with_batch=True).where(F.col("batch_id") < batch_id).drop("batch_id")
+        released = earlier.join(current.where(F.col("since") == batch_id), "oid")
+        joined.write(fresh.join(current, "oid").unionByName(released), batch_id)
+        waiting.write(fresh.join(current, "oid", "left_anti"), batch_id)
+        seen.write(fresh.sortWithinPartitions("hmjd"), batch_id)
+
+    as_detection, as_version = F.struct(*detections.columns), F.struct(*versions.columns)
+    none = lambda df: F.lit(None).cast(T.StructType(df.schema.fields))
+    both = detections.select(as_detection.alias("detection"), none(versions).alias("version")).unionByName(
+        versions.select(none(detections).alias("detection"), as_version.alias("version"))
+    )
+    run_available(both, checkpoint, handle)
+    return joined, known
+
+
+def detections_with_current_objects(joined: BatchLog, known: BatchLog) -> DataFrame:
+    """The detections passed on, each with the newest version of its object."""
+    current = workspace.settle(objects.latest_versions(known.read()))
+    return joined.read().drop(*OBJECT_VALUES).join(current, "oid")
+
+
 NIGHTLY_SCHEMA = T.StructType(
     [
         T.StructField("night", T.IntegerType()),

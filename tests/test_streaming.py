@@ -187,3 +187,34 @@ def test_a_document_batch_repeated_after_a_stop_keeps_its_rows(spark, sf001, scr
         if attempt.startswith("attempt="):
             assert spark.read.parquet(os.path.join(out, "inserted", "data", "batch_id=0", attempt)).count() == len(expected)
     assert_same(log.read(), expected, key=["source_id"])
+
+
+def test_detections_and_objects_meet_in_any_order(spark, sf001, scratch_dir):
+    dets = _split(pq.read_table(tables.table_path(sf001, "detections")), 3)
+    versions = pq.read_table(tables.table_path(sf001, "sky_objects")).sort_by([("updated_at", "descending")])
+    versions = _split(versions, 2)
+    det_dir, object_dir, out, ckpt = (os.path.join(scratch_dir, x) for x in ("dets", "objects", "out", "ckpt"))
+
+    def run():
+        streams = [_stream(spark, folder, spark.read.parquet(folder).schema) for folder in (det_dir, object_dir)]
+        return jobs.join_detection_object_streams(*streams, out, ckpt)
+
+    _land(det_dir, "a.parquet", dets[2])
+    _land(object_dir, "none.parquet", versions[0].slice(0, 0))
+    joined, _ = run()
+    assert joined.read().count() == 0
+    _land(object_dir, "a.parquet", versions[0])
+    joined, _ = run()
+    assert joined.read().count() > 0
+    _land(det_dir, "b.parquet", dets[0])
+    _land(det_dir, "c.parquet", dets[1])
+    _land(object_dir, "b.parquet", versions[1])
+    run()
+    # Without the commit record of its last batch, the stream is as if stopped before it.
+    last = max(int(f) for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    joined, known = run()
+    assert_same(
+        jobs.detections_with_current_objects(joined, known), duck(sf001, objects_sql.DETECTION_OBJECT_STREAM_JOIN_SQL), key=["candid"]
+    )
