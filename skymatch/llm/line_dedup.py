@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymatch.llm.staging import staged
+from skymatch.llm.staging import Scratch, staged
 from skymatch.sources.tables import read_table
 
 #: Lines with fewer tokens are left alone; from the second number on, fields may vary.
@@ -111,6 +111,11 @@ def word_pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.hash(a, b))
 
 
+def word_pairs_once(text: Column) -> Column:
+    """``word_pairs`` of a text, of which each word is hashed once."""
+    return F.transform(F.array(word_hashes(text)), word_pairs)[0]
+
+
 def sample(pairs: Column) -> Column:
     """The smallest hashes of two words in a row: a fair sample of a text, alike for like texts."""
     return F.slice(F.sort_array(F.array_distinct(F.filter(pairs, lambda x: x.isNotNull()))), 1, SAMPLE_PAIRS)
@@ -134,15 +139,16 @@ def runs(pairs: Column) -> Column:
     )
 
 
-def around_runs(kept: DataFrame, words: DataFrame) -> DataFrame:
+def around_runs(kept: DataFrame, texts: DataFrame) -> DataFrame:
     """``key, before, after``: the words around each run in the document that keeps it.
 
-    ``kept`` has ``key, first, first_place``. The words reach to the next runs on either side: a
+    ``kept`` has ``key, first, first_place`` and ``texts`` the ``text`` of each ``doc``. The words reach to the next runs on either side: a
     passage that goes on beyond those is followed from there.
     """
     of_first = kept.groupBy("first").agg(F.collect_list(F.struct("key", (F.col("first_place") - RUNS).cast("int").alias("i"))).alias("runs"))
-    read = of_first.join(words.dropDuplicates(["doc"]).withColumnRenamed("doc", "first").hint("merge"), "first")
-    # An array of one, so that the word pairs are computed once.
+    read = of_first.join(texts.withColumnRenamed("doc", "first").hint("merge"), "first")
+    # Exploded from an array of one, so that the words are hashed once; the same for their pairs.
+    read = read.select("runs", F.array(word_hashes(F.col("text"))).alias("words")).select("runs", F.explode("words").alias("words"))
     starts = F.transform(F.array(word_pairs(F.col("words"))), run_starts)[0]
     read = read.select("runs", "words", starts.alias("starts"))
     one = read.select("words", "starts", F.explode("runs").alias("run")).select("words", "run.*", "starts", F.array_position("starts", F.col("run.i")).cast("int").alias("n"))
@@ -153,7 +159,7 @@ def around_runs(kept: DataFrame, words: DataFrame) -> DataFrame:
         "key",
         F.reverse(F.slice("words", low + 1, F.col("i") - low)).alias("before"),
         F.slice("words", end + 1, F.greatest(high - end, F.lit(0))).alias("after"),
-    )
+    ).dropDuplicates(["key"])
 
 
 def shared(a: Column, b: Column) -> Column:
@@ -162,7 +168,7 @@ def shared(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both)
 
 
-def outside_of_copies(repeats: DataFrame, samples: DataFrame) -> DataFrame:
+def outside_of_copies(repeats: DataFrame, samples: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows of ``repeats`` (``doc, first``, others) whose two documents are not copies.
 
     ``samples`` has the ``sample`` of each ``doc``. Every document is compared with those that
@@ -171,35 +177,41 @@ def outside_of_copies(repeats: DataFrame, samples: DataFrame) -> DataFrame:
     samples = samples.dropDuplicates(["doc"])
     pairs = repeats.select("doc", "first").distinct().join(samples.hint("merge"), "doc")
     of_first = samples.select(F.col("doc").alias("first"), F.col("sample").alias("first_sample"))
-    pairs = staged(pairs, "repeating-documents").join(staged(of_first, "document-samples").hint("merge"), "first")
-    copies = staged(pairs.where(shared(F.col("sample"), F.col("first_sample")) >= COPY_SHARE).select("doc", "first"), "copies")
+    pairs = scratch.staged(pairs, "repeating-documents").join(scratch.staged(of_first, "document-samples").hint("merge"), "first")
+    copies = scratch.staged(pairs.where(shared(F.col("sample"), F.col("first_sample")) >= COPY_SHARE).select("doc", "first"), "copies")
+    scratch.remove("repeating-documents", "document-samples")
     return repeats.join(copies.hint("merge"), ["doc", "first"], "left_anti")
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, text_hash, places``: the lines and sentences that each document should lose."""
+    """``id, text_hash, places, runs``: the lines, sentences and words that each document should lose."""
+    scratch = Scratch(docs.sparkSession)
     text = F.col(text_col)
     doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
-    parsed = staged(docs.select(doc.alias("doc"), word_hashes(text).alias("words"), template_parts(text).alias("lines")), "document-words")
-    # An array of one, so that the word pairs are computed once.
-    paired = F.transform(F.array(word_pairs(F.col("words"))), lambda p: F.struct(sample(p).alias("sample"), runs(p).alias("runs")))[0]
-    words = parsed.select("doc", "words")
-    parsed = parsed.select("doc", "lines", paired.alias("p")).select("doc", "p.sample", F.concat("lines", "p.runs").alias("parts"))
-    parsed = staged(parsed, "line-templates")
+    # Exploded from an array of one, so that the word pairs are computed once.
+    parsed = docs.select(doc.alias("doc"), template_parts(text).alias("lines"), F.array(word_pairs_once(text)).alias("pairs"))
+    parsed = parsed.select("doc", "lines", F.explode("pairs").alias("pairs"))
+    parsed = parsed.select("doc", sample(F.col("pairs")).alias("sample"), F.concat("lines", runs(F.col("pairs"))).alias("parts"))
+    parsed = scratch.staged(parsed, "line-templates")
     # Most lines occur once. Only the others move on, with all that the rest of the work needs.
     often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_OCCURRENCES)
-    often = staged(often.select("key"), "frequent-lines")
-    lines = staged(parsed.select("doc", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
+    often = scratch.staged(often.select("key"), "frequent-lines")
+    lines = scratch.staged(parsed.select("doc", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
     first = lines.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("f")).select("key", F.col("f.doc").alias("first"), F.col("f.place").alias("first_place"))
-    repeats = lines.join(staged(first, "first-lines").hint("merge"), "key").where(F.col("doc") != F.col("first"))
-    repeats = staged(repeats.select("doc", "first", "key", "place", "first_place"), "repeated-lines")
-    found = staged(outside_of_copies(repeats, parsed.select("doc", "sample")), "recurring-lines")
+    repeats = lines.join(scratch.staged(first, "first-lines").hint("merge"), "key").where(F.col("doc") != F.col("first"))
+    repeats = scratch.staged(repeats.select("doc", "first", "key", "place", "first_place"), "repeated-lines")
+    scratch.remove("frequent-lines", "line-places", "first-lines")
+    found = scratch.staged(outside_of_copies(repeats, parsed.select("doc", "sample"), scratch), "recurring-lines")
+    scratch.remove("line-templates", "repeated-lines", "copies")
     kept = found.where(F.col("place") >= RUNS).select("key", "first", "first_place").distinct()
-    around = staged(around_runs(kept, words), "words-around")
+    around = scratch.staged(around_runs(kept, docs.select(doc.alias("doc"), text.alias("text"))), "words-around")
     found = found.join(around.hint("merge"), "key", "left")
     run = F.when(F.col("place") >= RUNS, F.struct((F.col("place") - RUNS).cast("int").alias("i"), "before", "after"))
     places = F.collect_set(F.when(F.col("place") < RUNS, F.col("place")))
-    return found.groupBy("doc").agg(places.alias("places"), F.collect_list(run).alias("runs")).select("doc.*", "places", "runs")
+    found = found.groupBy("doc").agg(places.alias("places"), F.collect_list(run).alias("runs")).select("doc.*", "places", "runs")
+    found = staged(found, "dropped-lines")
+    scratch.remove("recurring-lines", "words-around")
+    return found
 
 
 def without_runs(text: Column, found: Column) -> Column:
@@ -256,7 +268,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     treated alike. All rows and columns stay; ``count_col`` names a column to add with the
     number of lines and sentences dropped, which is 1 at least if words were.
     """
-    found = staged(recurring_lines(docs, id_col, text_col), "dropped-lines")
+    found = recurring_lines(docs, id_col, text_col)
     text = docs[text_col]
     same = found["id"].eqNullSafe(docs[id_col]) & (found["text_hash"] == F.xxhash64(text))
     shorter = F.when(found["places"].isNull(), text).otherwise(without_places(without_runs(text, found["runs"]), found["places"]))

@@ -23,3 +23,25 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Staged tables of one job, which removes them as soon as no later step reads them.
+
+    Only folders that this object wrote are removed. What is read from a removed table must have
+    been staged itself before.
+    """
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.folders = {}
+
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        self.folders[name] = new_folder(self.spark, name)
+        df.write.parquet(self.folders[name])
+        return self.spark.read.schema(df.schema).parquet(self.folders[name])
+
+    def remove(self, *names: str) -> None:
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folders.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
