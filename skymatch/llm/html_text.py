@@ -10,10 +10,12 @@ hint only: a part named like a sidebar or a notice stays if it holds the heading
 from __future__ import annotations
 
 import functools
+import math
 import re
 from collections import Counter
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,8 +54,8 @@ MAX_DEPTH = 100
 #: Share of a host's pages, and least number of pages, on which a constant text is template.
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 5
-#: Children of two nodes are compared pair by pair up to so many pairs, then in order.
-MAX_PAIRS = 1_000_000
+#: Numbers that the matching of two trees keeps at once; it computes the others again.
+KEPT_NUMBERS = 1 << 22
 
 
 def _side_name(marks: str) -> bool:
@@ -178,10 +180,10 @@ def read_page(html: str) -> tuple[list[tuple[int, str]], list[str]]:
 
 
 class _Node:
-    __slots__ = ("tag", "number", "children", "shape")
+    __slots__ = ("tag", "number", "children", "shape", "size")
 
     def __init__(self, tag: str, number: int):
-        self.tag, self.number, self.children, self.shape = tag, number, [], 0
+        self.tag, self.number, self.children, self.shape, self.size = tag, number, [], 0, 1
 
 
 def _tree(nodes: list[tuple[int, str]]) -> _Node:
@@ -198,46 +200,121 @@ def _tree(nodes: list[tuple[int, str]]) -> _Node:
 
     def seal(node: _Node) -> int:
         node.shape = hash((node.tag, *map(seal, node.children)))
+        node.size = 1 + sum(child.size for child in node.children)
         return node.shape
 
     seal(root)
     return root
 
 
+class _Matching:
+    """Simple tree matching of two trees, in which subtrees of equal shape are compared once.
+
+    Memory grows with the longer list of children, not with the number of their pairs.
+    """
+
+    def __init__(self):
+        self.scores: dict[tuple[int, int], int] = {}
+
+    def score(self, a: _Node, b: _Node) -> int:
+        """Most nodes that two trees share in order."""
+        if a.tag != b.tag:
+            return 0
+        if a.shape == b.shape:
+            return a.size
+        if not a.children or not b.children:
+            return 1
+        shapes = a.shape, b.shape
+        if shapes not in self.scores:
+            same, left, right = self._ends(a, b)
+            total = 1 + sum(x.size for x, _ in same)
+            if left and right:
+                row, weights = np.zeros(len(right) + 1, np.int32), self._weights(right)
+                for x in left:
+                    row = self._next(row, weights(x))
+                total += int(row[-1])
+            if len(self.scores) >= KEPT_NUMBERS:
+                self.scores.clear()
+            self.scores[shapes] = total
+        return self.scores[shapes]
+
+    def texts(self, a: _Node, b: _Node) -> list[tuple[int, int]]:
+        """Numbers of the texts that the best matching pairs."""
+        if a.tag != b.tag:
+            return []
+        same, left, right = self._ends(a, b)
+        found = [(a.number, b.number)] if a.tag == "#" else []
+        for x, y in same + (self._pairs(left, right) if left and right else []):
+            found += self.texts(x, y)
+        return found
+
+    @staticmethod
+    def _ends(a: _Node, b: _Node) -> tuple[list[tuple[_Node, _Node]], list[_Node], list[_Node]]:
+        """Children of equal shape at either end, which match in full as no other pairing can exceed, and the rest."""
+        left, right = a.children, b.children
+        short = min(len(left), len(right))
+        head = next((i for i in range(short) if left[i].shape != right[i].shape), short)
+        tail = next((i for i in range(short - head) if left[-1 - i].shape != right[-1 - i].shape), short - head)
+        same = [*zip(left[:head], right[:head]), *zip(left[len(left) - tail :], right[len(right) - tail :])]
+        return same, left[head : len(left) - tail], right[head : len(right) - tail]
+
+    def _weights(self, right: list[_Node]):
+        """A function that gives the scores of a node with each of ``right``."""
+        kinds = {y.shape: y for y in right}
+        number = {shape: i for i, shape in enumerate(kinds)}
+        places = np.array([number[y.shape] for y in right])
+        rows: dict[int, np.ndarray] = {}
+
+        def weights(x: _Node) -> np.ndarray:
+            if x.shape not in rows:
+                if len(rows) * len(right) >= KEPT_NUMBERS:
+                    rows.clear()
+                rows[x.shape] = np.array([self.score(x, y) for y in kinds.values()], np.int32)[places]
+            return rows[x.shape]
+
+        return weights
+
+    @staticmethod
+    def _next(row: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Best scores with one more node on the left, by the number of nodes on the right."""
+        new = row.copy()
+        np.maximum(row[1:], row[:-1] + weights, out=new[1:])
+        return np.maximum.accumulate(new)
+
+    def _pairs(self, left: list[_Node], right: list[_Node]) -> list[tuple[_Node, _Node]]:
+        """The nodes that the best matching of two lists pairs.
+
+        Only some rows of scores are kept; those between are computed again on the way back.
+        """
+        weights, row = self._weights(right), np.zeros(len(right) + 1, np.int32)
+        every = math.isqrt(len(left) - 1) + 1
+        kept = []
+        for i, x in enumerate(left):
+            if i % every == 0:
+                kept.append(row)
+            row = self._next(row, weights(x))
+        pairs, i, j = [], len(left), len(right)
+        while i and j:
+            start = (i - 1) // every * every
+            rows = [kept[start // every]]
+            for x in left[start:i]:
+                rows.append(self._next(rows[-1], weights(x)))
+            while i > start and j:
+                best = rows[i - start][j]
+                if best == rows[i - start - 1][j]:
+                    i -= 1
+                elif best == rows[i - start][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    pairs.append((left[i], right[j]))
+        return pairs
+
+
 def match_trees(a: _Node, b: _Node) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: most nodes that two trees share in order, and the text pairs."""
-    if a.tag != b.tag:
-        return 0, []
-    score, pairs = 1, [(a.number, b.number)] if a.tag == "#" else []
-    left, right = a.children, b.children
-    # Children of equal shape at either end match in full, which no other pairing can exceed.
-    head = next((i for i, (x, y) in enumerate(zip(left, right)) if x.shape != y.shape), min(len(left), len(right)))
-    tail = next((i for i, (x, y) in enumerate(zip(left[head:][::-1], right[head:][::-1])) if x.shape != y.shape), min(len(left), len(right)) - head)
-    same = [*zip(left[:head], right[:head]), *zip(left[len(left) - tail :], right[len(right) - tail :])]
-    left, right = left[head : len(left) - tail], right[head : len(right) - tail]
-    if len(left) * len(right) > MAX_PAIRS:
-        same += zip(left, right)
-        left = []
-    for x, y in same:
-        found = match_trees(x, y)
-        score, pairs = score + found[0], pairs + found[1]
-    if left and right:
-        found = [[match_trees(x, y) for y in right] for x in left]
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i, row in enumerate(found):
-            for j, (w, _) in enumerate(row):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + w)
-        score += best[-1][-1]
-        i, j = len(left), len(right)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs = pairs + found[i][j][1]
-    return score, pairs
+    matching = _Matching()
+    return matching.score(a, b), matching.texts(a, b)
 
 
 def outline(html: Column) -> Column:
@@ -260,7 +337,7 @@ def _aligned(reference: str, tree: str) -> list[int]:
     """For each text of ``tree``, the number of the reference text in its slot, or -1."""
     a, b = ([(int(m[1]), m[2]) for m in re.finditer(r"(\d+)(#|[a-z]\w*)", t)] for t in (reference, tree))
     slots = [-1] * sum(tag == "#" for _, tag in b)
-    for x, y in match_trees(_tree(a), _tree(b))[1]:
+    for x, y in _Matching().texts(_tree(a), _tree(b)):
         slots[y] = x
     return slots
 

@@ -127,3 +127,14 @@ def test_templates_are_found_per_layout_whatever_their_names(spark):
     rows = html_text.extract_pages(spark.createDataFrame(made, "page_id long, url string, html string")).collect()
     texts = {r["page_id"]: r["text"] for r in rows if r["page_id"] < 99}
     assert texts == {i: f"Post {i}\nText {i}" if i % 2 else f"Offer {i}\nPrice {i}" for i in range(20)}
+
+
+def test_long_pages_are_aligned_as_short_ones_are():
+    # Made-up pages: the second has one more block in front, the first one more at its end.
+    for n in (20, 1500):
+        blocks = [node for i in range(n) for node in ((1, ("p", "h2", "li")[i * i % 7 % 3]), (2, "#"))]
+        a = html_text._tree([(0, "div"), *blocks, (1, "table"), (2, "#")])
+        b = html_text._tree([(0, "div"), (1, "pre"), (2, "#"), *blocks])
+        score, pairs = html_text.match_trees(a, b)
+        assert score == 2 + 2 * n
+        assert sorted(pairs) == [(i, i + 1) for i in range(n)]
