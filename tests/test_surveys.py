@@ -36,6 +36,19 @@ def test_nearest_equals_brute_force_everywhere(spark):
     assert nearest.nearest_source(frame, catalog.limit(0), ["id"]).count() == 0
 
 
+def test_search_starts_from_a_close_limit(spark):
+    rng = random.Random(4)
+    sources = [(rng.uniform(0, 360), rng.uniform(-60, 60)) for _ in range(300)]
+    places = spark.createDataFrame(sources, "ra double, dec double").withColumns(nearest._point("ra", "dec"))
+    occupied = places.select(*nearest._cube(nearest.LEVELS[-1])).distinct()
+    bounds = [r["bound"] for r in nearest._first_bound(places, occupied, ["ra", "dec", "_x", "_y", "_z"]).collect()]
+    # Each place holds a source, so no limit exceeds the diagonal of the smallest cube tried.
+    assert len(bounds) == 300 and max(bounds) <= 3 * (2 / 2**nearest._BOUND_LEVEL) ** 2 * 1.0001
+    far = spark.createDataFrame([(10.0, 89.0)], "ra double, dec double").withColumns(nearest._point("ra", "dec"))
+    bound = nearest._first_bound(far, occupied, ["ra", "dec", "_x", "_y", "_z"]).first()["bound"]
+    assert bound >= min((2 * math.sin(math.radians(separation((10.0, 89.0), s) / 7200))) ** 2 for s in sources)
+
+
 def test_each_pair_has_its_own_limit(spark):
     step = 1 / 3600
     probes = [("a", 10.0, 60.0, 0.3, 0.1), ("b", 20.0, 0.0, 9.0, 9.0), ("c", 30.0, 0.0, 0.0, 0.0), ("d", 40.0, 0.0, None, 1.0), ("e", 359.9999, -30.0, 0.5, 0.5)]
