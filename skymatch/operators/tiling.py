@@ -12,6 +12,8 @@ MOST_SOURCES = 200
 DEEPEST_LEVEL = 20
 #: Levels that are counted in one pass over the sources.
 LEVELS_AT_ONCE = 7
+#: Tiles of this level are so few, 65,536, that every executor can hold what is known of them.
+_COARSE_LEVEL = 8
 _TILE = ["level", "i", "j"]
 
 
@@ -23,9 +25,9 @@ def _index(value: Column, width: float) -> Column:
     return F.least(i, F.lit(count - 1)).cast("int")
 
 
-def _tiles(df: DataFrame, first: int, last: int, *keep: str) -> DataFrame:
+def _tiles(df: DataFrame, first: Column, last: Column, *keep: str) -> DataFrame:
     """One row for each source and level, with the source's tile of that level."""
-    level = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("level")
+    level = F.explode(F.sequence(first, last)).alias("level")
     up = F.lit(DEEPEST_LEVEL) - F.col("level")
     return df.select(*keep, "_i", "_j", level).select(*keep, "level", *[F.call_function("shiftright", F.col(f"_{a}"), up).alias(a) for a in "ij"])
 
@@ -43,7 +45,7 @@ def balanced_tiles(catalog: DataFrame, most: int = MOST_SOURCES) -> tuple[DataFr
     left, tiles = placed.select("_i", "_j"), None
     for first in range(0, DEEPEST_LEVEL + 1, LEVELS_AT_ONCE):
         last = min(first + LEVELS_AT_ONCE - 1, DEEPEST_LEVEL)
-        counted = workspace.settle(_tiles(left, first, last).groupBy(*_TILE).agg(F.count(F.lit(1)).alias("sources")))
+        counted = workspace.settle(_tiles(left, F.lit(first), F.lit(last)).groupBy(*_TILE).agg(F.count(F.lit(1)).alias("sources")))
         cut = counted.where((F.col("sources") > most) & (F.col("level") < DEEPEST_LEVEL)).select(*_TILE)
         whole = counted.join(cut, _TILE, "left_anti")
         inside = F.explode(F.array(*[F.struct((F.col("i") * 2 + a).alias("i"), (F.col("j") * 2 + b).alias("j")) for a in (0, 1) for b in (0, 1)]))
@@ -60,6 +62,26 @@ def balanced_tiles(catalog: DataFrame, most: int = MOST_SOURCES) -> tuple[DataFr
     size = F.pow(F.lit(2.0), -F.col("level"))
     bounds = ["level", (F.col("i") * 360.0 * size).alias("ra_min"), ((F.col("i") + 1) * 360.0 * size).alias("ra_max"),
               (F.col("j") * 180.0 * size - 90.0).alias("dec_min"), ((F.col("j") + 1) * 180.0 * size - 90.0).alias("dec_max")]
-    # Each source is in one tile, whatever its level.
-    members = _tiles(placed, 0, DEEPEST_LEVEL, *catalog.columns).join(tiles.select(*_TILE), _TILE)
-    return tiles.select(*bounds, "sources"), members.select(*catalog.columns, *bounds)
+    return tiles.select(*bounds, "sources"), _members(placed, tiles, catalog.columns).select(*catalog.columns, *bounds)
+
+
+def _depths(small: DataFrame) -> DataFrame:
+    """``_part_i, _part_j, _least, _most``: levels of the ``small`` tiles in each part of the sky."""
+    up = F.col("level") - _COARSE_LEVEL
+    part = [F.call_function("shiftright", F.col(a), up).alias(f"_part_{a}") for a in "ij"]
+    return small.groupBy(*part).agg(F.min("level").alias("_least"), F.max("level").alias("_most"))
+
+
+def _members(placed: DataFrame, tiles: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each source with its tile.
+
+    A source is looked up at those levels only that the tiles around it have: large tiles are known
+    everywhere, and smaller ones are mostly of one or two levels in one part of the sky.
+    """
+    large = tiles.where(F.col("level") <= _COARSE_LEVEL).select(*_TILE)
+    small = tiles.where(F.col("level") > _COARSE_LEVEL)
+    here = [F.shiftright(f"_{a}", DEEPEST_LEVEL - _COARSE_LEVEL).alias(f"_part_{a}") for a in "ij"]
+    found = placed.select("*", *here).join(F.broadcast(_depths(small)), ["_part_i", "_part_j"], "left")
+    in_large = _tiles(found.where(F.col("_least").isNull()), F.lit(0), F.lit(_COARSE_LEVEL), *columns).join(F.broadcast(large), _TILE)
+    in_small = _tiles(found.where(F.col("_least").isNotNull()), F.col("_least"), F.col("_most"), *columns).join(small.select(*_TILE), _TILE)
+    return in_large.unionByName(in_small)

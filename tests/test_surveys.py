@@ -82,6 +82,17 @@ def test_tiles_hold_every_source_once(spark):
     assert {k[0] for k, v in inside.items() if len(v) > 10} == {tiling.DEEPEST_LEVEL}
 
 
+def test_sources_are_looked_up_at_the_levels_around_them_only(spark):
+    # An evenly crowded field: all of its tiles are of one level.
+    field = [(90 + (x + 0.5) * 360 / 2**14, 45 + (y + 0.5) * 180 / 2**14) for x in range(64) for y in range(64)]
+    catalog = spark.createDataFrame([(i, *p) for i, p in enumerate(field + [(200.0, 0.0)])], "id long, ra double, dec double")
+    tiles, members = tiling.balanced_tiles(catalog, most=20)
+    assert {r["level"] for r in tiles.collect()} == {1, 12}
+    assert members.count() == 64 * 64 + 1
+    numbered = tiles.where("level > 8").selectExpr("level", "int(ra_min / 360 * pow(2, level)) AS i", "int((dec_min + 90) / 180 * pow(2, level)) AS j")
+    assert [(r["_least"], r["_most"]) for r in tiling._depths(numbered).collect()] == [(12, 12)]
+
+
 def test_estimates_stay_within_their_error(spark, sf001, scratch_dir):
     ids = {}
     for catalog, key in duck(sf001, surveys_sql.CATALOG_IDS_SQL).dropna().itertuples(index=False):
