@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +35,14 @@ def wave_sums(t: np.ndarray, y: np.ndarray, w: np.ndarray, first: float, step: f
     out = np.empty((len(SUMS), count))
     out[0], out[1], out[2] = w.sum(), (w * y).sum(), (w * y * y).sum()
     turn = 2j * np.pi * t
+    # A wave is that of the first frequency of its block times that of its place there, so all
+    # sums are products of two small matrices.
+    starts = np.exp(np.outer(first + np.arange(0, count, _BLOCK) * step, turn))
     within = np.exp(np.outer(turn * step, np.arange(_BLOCK)))
-    for start in range(0, count, _BLOCK):
-        n = min(_BLOCK, count - start)
-        wave = np.exp(turn * (first + start * step))[:, None] * within[:, :n]
-        plain, times_y, double = w @ wave, (w * y) @ wave, w @ (wave * wave)
-        out[3:, start : start + n] = [
-            plain.real, plain.imag, times_y.real, times_y.imag, double.real, double.imag
-        ]
+    waves = [(starts * w) @ within, (starts * (w * y)) @ within, (starts * starts * w) @ (within * within)]
+    for i, wave in enumerate(waves):
+        wave = wave.ravel()[:count]
+        out[3 + 2 * i], out[4 + 2 * i] = wave.real, wave.imag
     return out
 
 
@@ -106,31 +106,31 @@ def strongest_period(
     )
     key_types = ", ".join(f"{k} {measurements.schema[k].dataType.simpleString()}" for k in keys)
 
-    def sums_of(part: pd.DataFrame) -> np.ndarray:
-        return wave_sums(*(part[c].to_numpy("float64") for c in ("t", "y", "w")), first, step, len(ks))
+    def sums_of(part: pa.Table) -> np.ndarray:
+        return wave_sums(*(part[c].to_numpy() for c in ("t", "y", "w")), first, step, len(ks))
 
-    def search(curve: pd.DataFrame) -> pd.DataFrame:
+    def search(curve: pa.Table) -> pa.Table:
         power = wave_power(sums_of(curve))
         best = int(np.argmax(np.round(power, TIE_DECIMALS)))
-        out = curve.loc[curve.index[:1], [*keys, "n"]]
-        return out.assign(k=int(ks[best]), power=power[best])
+        out = curve.select([*keys, "n"]).slice(0, 1)
+        return out.append_column("k", pa.array([int(ks[best])])).append_column("power", pa.array([power[best]]))
 
-    def part_sums(part: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame(dict(zip(SUMS, sums_of(part)))).assign(k=ks)
-        for c in [*keys, "n"]:
-            out[c] = part[c].iloc[0]
-        return out[[*keys, "n", "k", *SUMS]]
+    def part_sums(part: pa.Table) -> pa.Table:
+        same = {c: pa.repeat(part[c][0], len(ks)) for c in [*keys, "n"]}
+        return pa.table({**same, "k": pa.array(ks, pa.int64()), **dict(zip(SUMS, sums_of(part)))})
 
     def with_power(batches):
         for b in batches:
             yield b[[*keys, "n", "k"]].assign(power=wave_power(b[list(SUMS)].to_numpy("float64").T))
 
     found = f"{key_types}, n long, k long, power double"
-    short = points.where(F.col("_parts") == 1).groupBy(*keys).applyInPandas(search, found)
+    fitted = [*keys, "n", "t", "y", "w"]
+    short = points.where(F.col("_parts") == 1).select(*fitted).groupBy(*keys).applyInArrow(search, found)
     long = (
         points.where(F.col("_parts") > 1)
+        .select(*fitted, "_part")
         .groupBy(*keys, "_part")
-        .applyInPandas(part_sums, f"{key_types}, n long, k long, " + ", ".join(f"{c} double" for c in SUMS))
+        .applyInArrow(part_sums, f"{key_types}, n long, k long, " + ", ".join(f"{c} double" for c in SUMS))
         .groupBy(*keys, "n", "k")
         .agg(*[F.sum(c).alias(c) for c in SUMS])
         .mapInPandas(with_power, found)

@@ -50,3 +50,15 @@ def test_equals_plain_fit(spark, curves, rows_per_part):
         assert r.power == pytest.approx(power, abs=1e-8)
         assert r.period == pytest.approx(period)
     assert found[1].period == pytest.approx(12.5, rel=0.01)
+
+
+def test_all_sums_come_from_few_steps(monkeypatch):
+    rng = np.random.default_rng(6)
+    t, y, w = rng.uniform(-400, 400, 30), rng.normal(0, 0.1, 30), rng.uniform(1, 9, 30)
+    steps, exp = [], np.exp
+    monkeypatch.setattr(periods.np, "exp", lambda x: steps.append(1) or exp(x))
+    found = periods.wave_sums(t, y, w, 0.005, 0.0002, 2476)
+    assert len(steps) <= 4
+    phase = 2 * np.pi * np.outer(0.005 + 0.0002 * np.arange(2476), t)
+    plain = [np.cos(phase) @ w, np.sin(phase) @ w, np.cos(phase) @ (w * y), np.sin(phase) @ (w * y), np.cos(2 * phase) @ w, np.sin(2 * phase) @ w]
+    assert np.allclose(found[3:], plain, rtol=0, atol=1e-9)
