@@ -29,6 +29,8 @@ MIN_TOKENS_VARYING = 8
 #: Sentences with more tokens are templates of their own, to find passages inside of lines.
 MIN_TOKENS_SENTENCE = 7
 SENTENCE_END = r"(?<=[.!?] )"
+#: The blank at the same places; it is found faster, and is no part of the sentence.
+SENTENCE_BLANK = r" (?<=[.!?] )"
 #: More than the sentences of any line.
 PLACES = 1 << 32
 #: Places from here on are numbers of words, where a recurring run of ``RUN_WORDS`` words starts.
@@ -46,6 +48,12 @@ SAMPLE_PAIRS = 128
 COPY_SHARE = 0.67
 
 
+def with_equal_numbers(text: Column) -> Column:
+    """``text`` with 0 for each number, and an empty text for null."""
+    text = F.coalesce(text, F.lit(""))
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, "[0-9]+", "0")).otherwise(text)
+
+
 def template_parts(text: Column) -> Column:
     """``place, key`` for each template of the lines of ``text``, and for each sentence of longer lines.
 
@@ -83,14 +91,19 @@ def template_parts(text: Column) -> Column:
         def place(s: Column, j: Column) -> Column:
             return F.when(s == line["text"], -1 - i.cast("long")).otherwise(i.cast("long") * PLACES + j)
 
-        found = F.transform(
-            sentences(line["text"]), lambda s, j: F.when(blanks(s) >= MIN_TOKENS_SENTENCE, part(place(s, j), F.xxhash64(F.btrim(s))))
-        )
+        def long_enough(s: Column, followed: Column) -> Column:
+            """Whether a sentence has ``MIN_TOKENS_SENTENCE`` blanks, the one after it included. Only so many are searched."""
+            n = F.when(followed, MIN_TOKENS_SENTENCE - 1).otherwise(MIN_TOKENS_SENTENCE)
+            return F.octet_length(tokens(s, n)) < F.octet_length(s)
+
+        def parts(whole: Column) -> Column:
+            return F.transform(whole, lambda s, j: F.when(long_enough(s, j < F.size(whole) - 1), part(place(s, j), F.xxhash64(F.btrim(s)))))
+
+        found = F.transform(F.array(F.split(line["text"], SENTENCE_BLANK)), parts)[0]
         return F.when(line["n"] > MIN_TOKENS_SENTENCE, F.filter(found, lambda p: p.isNotNull())).otherwise(none)
 
     # One step at a time: a lambda computes an expression again wherever it is used.
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
-    lines = F.transform(F.split(plain, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    lines = F.transform(F.split(with_equal_numbers(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     counted = F.transform(lines, lambda line: F.struct(line.alias("text"), blanks(line).alias("blanks")))
     parsed = F.transform(counted, lambda b: F.struct(b["text"].alias("text"), (b["blanks"] + 1).alias("n")))
     return F.flatten(F.transform(parsed, lambda line, i: F.concat(of_line(line, i), of_sentences(line, i))))
@@ -103,8 +116,9 @@ def sentences(line: Column) -> Column:
 
 def word_hashes(text: Column) -> Column:
     """A hash of each word of a text, numbers being equal."""
-    plain = F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0")
-    return F.transform(F.split(plain, "[ \n]"), lambda w: F.hash(w))
+    # Splitting at one character needs no regular expression.
+    words = F.split(F.replace(with_equal_numbers(text), F.lit("\n"), F.lit(" ")), " ")
+    return F.transform(words, lambda w: F.hash(w))
 
 
 def word_pairs(words: Column) -> Column:
@@ -118,24 +132,46 @@ def word_pairs_once(text: Column) -> Column:
 
 def sample(pairs: Column) -> Column:
     """The smallest hashes of two words in a row: a fair sample of a text, alike for like texts."""
-    return F.slice(F.sort_array(F.array_distinct(F.filter(pairs, lambda x: x.isNotNull()))), 1, SAMPLE_PAIRS)
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLE_PAIRS)
+
+
+def run_at(pairs: Column, i: Column) -> Column:
+    """The word pairs of the run that starts at word ``i``."""
+    return F.slice(pairs, i + 1, F.lit(RUN_WORDS - 1))
+
+
+def may_start(pairs: Column, pair: Column, i: Column) -> Column:
+    """Whether ``pair``, number ``i`` of ``pairs``, says that a run starts, and the text is long enough for it."""
+    return (pair % RUN_EVERY == 0) & (i <= F.size(pairs) - (RUN_WORDS - 1))
+
+
+def is_varied(run: Column) -> Column:
+    """Blanks, rules and rows of numbers repeat a few words only and are no runs."""
+    return F.size(F.array_distinct(run)) >= RUN_WORDS // 2
 
 
 def run_starts(pairs: Column) -> Column:
-    """Numbers of the words that start a run; the same in a passage wherever it stands.
+    """Numbers of the words that start a run; the same in a passage wherever it stands."""
+    starts = F.filter(F.transform(pairs, lambda x, i: F.when(may_start(pairs, x, i), i)), lambda i: i.isNotNull())
+    return F.filter(starts, lambda i: is_varied(run_at(pairs, i)))
 
-    Blanks, rules and rows of numbers repeat a few words only and are no runs.
-    """
-    starts = F.transform(pairs, lambda x, i: F.when(x % RUN_EVERY == 0, i))
-    whole = F.filter(starts, lambda i: i <= F.size(pairs) - (RUN_WORDS - 1))
-    return F.filter(whole, lambda i: F.size(F.array_distinct(F.slice(pairs, i + 1, F.lit(RUN_WORDS - 1)))) >= RUN_WORDS // 2)
 
+def runs(texts: DataFrame) -> DataFrame:
+    """``doc, place, key`` of each run of words in the ``text`` of each ``doc``, and its ``sample`` in one row.
 
-def runs(pairs: Column) -> Column:
-    """``place, key`` of each run of words."""
-    return F.transform(
-        run_starts(pairs),
-        lambda i: F.struct((i.cast("long") + RUNS).alias("place"), F.xxhash64(F.slice(pairs, i + 1, F.lit(RUN_WORDS - 1))).alias("key")),
+    The key is null in rows that hold no run. Word pairs become rows, as Spark compiles
+    expressions on rows but not those on the elements of an array.
+    """
+    # Exploded from an array of one, so that the word pairs are computed once.
+    pairs = texts.select("doc", F.explode(F.array(word_pairs_once(F.col("text")))).alias("pairs"))
+    rows = pairs.select("doc", "pairs", F.posexplode("pairs").alias("i", "pair"))
+    i, run = F.col("i"), run_at(F.col("pairs"), F.col("i"))
+    starts = may_start(F.col("pairs"), F.col("pair"), i)
+    return rows.where(starts | (i == 0)).select(
+        "doc",
+        (i.cast("long") + RUNS).alias("place"),
+        F.when(starts & is_varied(run), F.xxhash64(run)).alias("key"),
+        F.when(i == 0, sample(F.col("pairs"))).alias("sample"),
     )
 
 
@@ -188,23 +224,22 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     scratch = Scratch(docs.sparkSession)
     text = F.col(text_col)
     doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
-    # Exploded from an array of one, so that the word pairs are computed once.
-    parsed = docs.select(doc.alias("doc"), template_parts(text).alias("lines"), F.array(word_pairs_once(text)).alias("pairs"))
-    parsed = parsed.select("doc", "lines", F.explode("pairs").alias("pairs"))
-    parsed = parsed.select("doc", sample(F.col("pairs")).alias("sample"), F.concat("lines", runs(F.col("pairs"))).alias("parts"))
-    parsed = scratch.staged(parsed, "line-templates")
+    texts = docs.select(doc.alias("doc"), text.alias("text"))
+    templates = texts.select("doc", F.inline(template_parts(F.col("text")))).withColumn("sample", F.lit(None).cast("array<int>"))
+    parsed = scratch.staged(templates.unionByName(runs(texts)), "line-templates")
+    parts = parsed.where(F.col("key").isNotNull()).select("doc", "key", "place")
     # Most lines occur once. Only the others move on, with all that the rest of the work needs.
-    often = parsed.select(F.explode("parts.key").alias("key")).groupBy("key").count().where(F.col("count") >= MIN_OCCURRENCES)
+    often = parts.groupBy("key").count().where(F.col("count") >= MIN_OCCURRENCES)
     often = scratch.staged(often.select("key"), "frequent-lines")
-    lines = scratch.staged(parsed.select("doc", F.inline("parts")).join(often.hint("merge"), "key"), "line-places")
+    lines = scratch.staged(parts.join(often.hint("merge"), "key"), "line-places")
     first = lines.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("f")).select("key", F.col("f.doc").alias("first"), F.col("f.place").alias("first_place"))
     repeats = lines.join(scratch.staged(first, "first-lines").hint("merge"), "key").where(F.col("doc") != F.col("first"))
     repeats = scratch.staged(repeats.select("doc", "first", "key", "place", "first_place"), "repeated-lines")
     scratch.remove("frequent-lines", "line-places", "first-lines")
-    found = scratch.staged(outside_of_copies(repeats, parsed.select("doc", "sample"), scratch), "recurring-lines")
+    found = scratch.staged(outside_of_copies(repeats, parsed.where(F.col("sample").isNotNull()).select("doc", "sample"), scratch), "recurring-lines")
     scratch.remove("line-templates", "repeated-lines", "copies")
     kept = found.where(F.col("place") >= RUNS).select("key", "first", "first_place").distinct()
-    around = scratch.staged(around_runs(kept, docs.select(doc.alias("doc"), text.alias("text"))), "words-around")
+    around = scratch.staged(around_runs(kept, texts), "words-around")
     found = found.join(around.hint("merge"), "key", "left")
     run = F.when(F.col("place") >= RUNS, F.struct((F.col("place") - RUNS).cast("int").alias("i"), "before", "after"))
     places = F.collect_set(F.when(F.col("place") < RUNS, F.col("place")))

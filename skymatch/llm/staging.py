@@ -7,6 +7,7 @@ short, and a lost executor costs a file read instead of a recomputation.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffle_files_removed(spark):
+    """Spark removes the shuffle files of each query that is run inside as soon as it has ended.
+
+    Otherwise they stay until the JVM happens to collect the query's garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Scratch:
     """Staged tables of one job, which removes them as soon as no later step reads them.
 
@@ -38,7 +54,8 @@ class Scratch:
 
     def staged(self, df: DataFrame, name: str) -> DataFrame:
         self.folders[name] = new_folder(self.spark, name)
-        df.write.parquet(self.folders[name])
+        with shuffle_files_removed(self.spark):
+            df.write.parquet(self.folders[name])
         return self.spark.read.schema(df.schema).parquet(self.folders[name])
 
     def remove(self, *names: str) -> None:
