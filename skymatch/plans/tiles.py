tile_line_validation: split each tile line into tokens once

Symptom: Checking raw tile files took far more CPU time than reading and splitting their lines needs.
Evidence: The filter on the problem's reason ran before the lines were split, so it split the line again for every token it tested.
Fix: The reason is exploded instead of filtered, so all checks share one list of tokens; lines without a problem still give no row.
Effect: at 1 GB of input CPU 961 -> 144 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 85 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5246 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 261 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 951 -> 139 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 89 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -126,13 +126,13 @@ def tile_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         overflow = overflow | (is_number(tok) & tok.try_cast(spark_type).isNull())
     width_ok = F.col("n_tokens") == tiles.TILE_WIDTH
     reason = (
-        F.when(~width_ok, F.lit("token_count"))
-        .when(bad_position, F.lit("bad_position"))
-        .when(overflow, F.lit("overflow"))
-    )
-    problems = t.select(*LINE_KEYS, F.col("n_tokens").alias("tokens"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
+        F.when(~width_ok, F.array(F.lit("token_count")))
+        .when(bad_position, F.array(F.lit("bad_position")))
+        .when(overflow, F.array(F.lit("overflow")))
     )
+    # Good lines have no reason to explode. A filter would run before the lines are split into
+    # tokens, and split each line again for every token it tests.
+    problems = t.select(*LINE_KEYS, F.col("n_tokens").alias("tokens"), F.explode(reason).alias("reason"))
     return problems.dropDuplicates(list(LINE_KEYS))
 
 

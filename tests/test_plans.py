@@ -6,7 +6,7 @@ import pytest
 
 from oracle import plan_text
 from skymatch.operators import match
-from skymatch.plans import catalogs, detections, documents, uploads, zones
+from skymatch.plans import catalogs, detections, documents, tiles, uploads, zones
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -67,6 +67,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert any("struct<source_id:bigint,ra:double,dec:double>" in s for s in schemas)
 
 
+def test_tile_lines_are_split_into_tokens_once(spark, sf001):
+    assert plan_text(tiles.tile_line_validation(spark, sf001)).count("regexp_extract_all") == 1
+
+
 def test_bucketed_catalog_is_not_shuffled(spark, sf001):
     from oracle import assert_same, duck
     from skymatch.plans import catalogs_sql

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from oracle import duck, plan_text
 from skymatch.operators import ingest
 from skymatch.plans import targets
+from skymatch.plans import tiles as tile_jobs
 from skymatch.sources import documents, positions, store, tiles, writers
 
 
@@ -104,6 +105,25 @@ def test_read_ipac_table_from_gzip(spark, scratch_dir):
     assert tiles.read_ipac_table(spark, path, on_error="drop").count() == 1
 
 
+def test_tile_line_problems(spark, scratch_dir):
+    """Made-up tile lines: the first failing check names the problem, copies count once."""
+
+    def line(**values):
+        return "  " + " \t".join(values.get(c, "1.5") for c in tiles.TILE_COLUMNS)
+
+    lines = [
+        line(), line(ra="null", dec="null", w1mag="null"), None, "\\ comment", "| ra |", "",
+        "1 2 3", line() + " 9", line(ra="360"), line(dec="x", w1mag="1e9"), line(w1mag="1e9"), line(w1mag="x"),
+    ]
+    rows = [("f", i, text) for i, text in enumerate(lines)] + [("f", 8, lines[8]), (None, None, lines[6])]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{scratch_dir}/ir_tile_lines.parquet")
+    found = sorted((tuple(r) for r in tile_jobs.tile_line_validation(spark, scratch_dir).collect()), key=str)
+    assert found == [
+        ("f", 10, 187, "overflow"), ("f", 5, 0, "token_count"), ("f", 6, 3, "token_count"), ("f", 7, 188, "token_count"),
+        ("f", 8, 187, "bad_position"), ("f", 9, 187, "bad_position"), (None, None, 3, "token_count"),
+    ]
+
+
 def test_document_parsing_reasons(spark):
     # Documents made up for the test, including deliberately broken lines.
     docs = [
