@@ -12,10 +12,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymatch import workspace
+from skymatch.operators import match
 
 #: Most measurements of one light curve that one task fits on its own.
 ROWS_PER_PART = 20_000
@@ -72,47 +73,45 @@ def strongest_period(
     unit: float,
     min_times: int = 10,
     rows_per_part: int = ROWS_PER_PART,
+    size_bound: DataFrame | None = None,
 ) -> DataFrame:
     """The period of greatest power per light curve: ``*keys, n, period, power``.
 
     ``measurements`` holds ``hmjd``, ``mag`` and a positive ``magerr``. Trial frequencies are
     ``unit`` times each of ``frequencies``, per day; of equal powers the longest period wins.
     Curves with fewer than ``min_times`` distinct times or a single magnitude are left out.
+    ``size_bound`` may hold at least as many rows of each curve where they are cheaper to count.
     """
     keys = list(keys)
     ks = np.arange(frequencies.start, frequencies.stop, frequencies.step)
     first, step = float(ks[0]) * unit, frequencies.step * unit
-    curves = (
-        measurements.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.countDistinct("hmjd").alias("_times"),
-            F.avg("mag").alias("_mean"),
-            F.avg("hmjd").alias("_middle"),
-            (F.max("mag") > F.min("mag")).alias("_varies"),
-        )
-        .where((F.col("_times") >= min_times) & F.col("_varies"))
-        .select(*keys, "n", "_mean", "_middle", F.ceil(F.col("n") / rows_per_part).alias("_parts"))
+    counted = measurements if size_bound is None else size_bound
+    long_keys = workspace.settle(
+        counted.groupBy(*keys)
+        .agg(F.ceil(F.count(F.lit(1)) / rows_per_part).alias("_parts"))
+        .where(F.col("_parts") > 1)
     )
-    points = measurements.join(workspace.settle(curves), keys).select(
-        *keys,
-        "n",
-        "_parts",
-        F.pmod(F.xxhash64("hmjd", "mag", "magerr"), F.col("_parts")).alias("_part"),
-        # Times and magnitudes from their means keep the sums small and exact.
+    few = match.fits_broadcast(long_keys, match.broadcast_row_limit(measurements.sparkSession))
+    if few:
+        long_keys = F.broadcast(long_keys)
+    # Times and magnitudes from their means keep the sums small and exact.
+    centred = [
         (F.col("hmjd") - F.col("_middle")).alias("t"),
         (F.col("mag") - F.col("_mean")).alias("y"),
         (1.0 / (F.col("magerr") * F.col("magerr"))).alias("w"),
-    )
+    ]
     key_types = ", ".join(f"{k} {measurements.schema[k].dataType.simpleString()}" for k in keys)
 
     def sums_of(part: pa.Table) -> np.ndarray:
         return wave_sums(*(part[c].to_numpy() for c in ("t", "y", "w")), first, step, len(ks))
 
     def search(curve: pa.Table) -> pa.Table:
+        out = curve.select([*keys, "n"]).slice(0, 1)
+        if len(np.unique(curve["t"].drop_null().to_numpy())) < min_times:
+            out = out.slice(0, 0)
+            return out.append_column("k", pa.array([], pa.int64())).append_column("power", pa.array([], pa.float64()))
         power = wave_power(sums_of(curve))
         best = int(np.argmax(np.round(power, TIE_DECIMALS)))
-        out = curve.select([*keys, "n"]).slice(0, 1)
         return out.append_column("k", pa.array([int(ks[best])])).append_column("power", pa.array([power[best]]))
 
     def part_sums(part: pa.Table) -> pa.Table:
@@ -124,11 +123,45 @@ def strongest_period(
             yield b[[*keys, "n", "k"]].assign(power=wave_power(b[list(SUMS)].to_numpy("float64").T))
 
     found = f"{key_types}, n long, k long, power double"
-    fitted = [*keys, "n", "t", "y", "w"]
-    short = points.where(F.col("_parts") == 1).select(*fitted).groupBy(*keys).applyInArrow(search, found)
+    # A short curve is shuffled once; its size and means are found where it is fitted.
+    curve = Window.partitionBy(*keys)
+    short = (
+        measurements.dropna(subset=keys)
+        .join(long_keys, keys, "left_anti")
+        .select(
+            *keys,
+            "hmjd",
+            "mag",
+            "magerr",
+            F.count(F.lit(1)).over(curve).alias("n"),
+            F.avg("mag").over(curve).alias("_mean"),
+            F.avg("hmjd").over(curve).alias("_middle"),
+            (F.max("mag").over(curve) > F.min("mag").over(curve)).alias("_varies"),
+        )
+        .where((F.col("n") >= min_times) & F.col("_varies"))
+        .select(*keys, "n", *centred)
+        .groupBy(*keys)
+        .applyInArrow(search, found)
+    )
+    # Measurements are counted by their errors: as both uses of the parts read the same columns,
+    # Spark shuffles the parts once.
+    part = F.pmod(F.xxhash64("hmjd", "mag", "magerr"), F.col("_parts")).alias("_part")
+    parts = measurements.join(long_keys, keys).select(*keys, part, "hmjd", "mag", "magerr").repartition(*keys, "_part")
+    curves = (
+        parts.groupBy(*keys)
+        .agg(
+            F.count("magerr").alias("n"),
+            F.countDistinct("hmjd").alias("_times"),
+            F.avg("mag").alias("_mean"),
+            F.avg("hmjd").alias("_middle"),
+            (F.max("mag") > F.min("mag")).alias("_varies"),
+        )
+        .where((F.col("_times") >= min_times) & F.col("_varies"))
+        .select(*keys, "n", "_mean", "_middle")
+    )
     long = (
-        points.where(F.col("_parts") > 1)
-        .select(*fitted, "_part")
+        parts.join(F.broadcast(curves) if few else workspace.settle(curves), keys)
+        .select(*keys, "n", "_part", *centred)
         .groupBy(*keys, "_part")
         .applyInArrow(part_sums, f"{key_types}, n long, k long, " + ", ".join(f"{c} double" for c in SUMS))
         .groupBy(*keys, "n", "k")

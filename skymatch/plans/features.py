@@ -70,9 +70,12 @@ def object_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_period_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely period between 2 and 200 days of each object in each filter, with its power."""
-    good = detections.clean_detections(spark, data_dir).where(
-        (F.col("catflags") == 0) & F.col("mag").isNotNull() & (F.col("magerr") > 0)
-    )
+    good = (F.col("catflags") == 0) & F.col("mag").isNotNull() & (F.col("magerr") > 0)
     return periods.strongest_period(
-        good.select("oid", "fid", "hmjd", "mag", "magerr"), ("oid", "fid"), range(25, 2501), 0.0002
+        detections.clean_detections(spark, data_dir).where(good).select("oid", "fid", "hmjd", "mag", "magerr"),
+        ("oid", "fid"),
+        range(25, 2501),
+        0.0002,
+        # Repeated deliveries only add to a curve's size.
+        size_bound=detections.raw_detections(spark, data_dir).where(good),
     )

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skymatch.operators import periods
 
@@ -52,6 +53,26 @@ def test_equals_plain_fit(spark, curves, rows_per_part):
     assert found[1].period == pytest.approx(12.5, rel=0.01)
 
 
+@pytest.mark.parametrize("rows_per_part", [20_000, 5])
+def test_odd_curves(spark, rows_per_part):
+    """Made-up measurements without an object, without a time, and with too few times or rows."""
+    wave = lambda i: 15 + 0.1 * (i % 3)
+    rows = [(None, float(i), wave(i), 0.1) for i in range(12)]
+    rows += [(1, float(i) if i else None, wave(i), 0.1) for i in range(12)]
+    rows += [(2, float(i) if i > 2 else None, wave(i), 0.1) for i in range(12)]
+    rows += [(3, float(i), wave(i), 0.1) for i in range(9)]
+    df = spark.createDataFrame(rows, "oid long, hmjd double, mag double, magerr double")
+    found = periods.strongest_period(df, ["oid"], KS, UNIT, rows_per_part=rows_per_part).collect()
+    assert [tuple(r) for r in found] == [(1, 12, pytest.approx(200.0), 0.0)]
+
+
+def test_only_the_size_bound_is_read_beforehand(spark):
+    unread = F.raise_error(F.lit("read")).cast("double")
+    df = spark.range(20).select((F.col("id") % 2).alias("oid"), *[unread.alias(c) for c in ("hmjd", "mag", "magerr")])
+    found = periods.strongest_period(df, ["oid"], KS, UNIT, size_bound=df.select("oid"))
+    assert found.columns == ["oid", "n", "period", "power"]
+
+
 def test_all_sums_come_from_few_steps(monkeypatch):
     rng = np.random.default_rng(6)
     t, y, w = rng.uniform(-400, 400, 30), rng.normal(0, 0.1, 30), rng.uniform(1, 9, 30)
